@@ -31,9 +31,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -52,11 +52,29 @@ def _norm(v):
     return v
 
 
+def _key(v):
+    if isinstance(v, float):
+        return (1, f"{v:.5g}")
+    if isinstance(v, tuple):
+        return (2, tuple(_key(x) for x in v))
+    return (0 if v is None else 3, str(v))
+
+
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_key(x) for x in r))
+
+
+def close(x, y, tol: float) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(close(a, b, tol) for a, b in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is y
+        return abs(x - y) <= tol * max(1.0, abs(y))
+    return x == y
 
 
 def assert_same(spark_df, root: str, sql: str, columns: list[str] | None = None, tol: float = 1e-6):
@@ -67,8 +85,4 @@ def assert_same(spark_df, root: str, sql: str, columns: list[str] | None = None,
     g, w = rows_of(got, columns), rows_of(want, columns)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     for a, b in zip(g, w):
-        for x, y in zip(a, b):
-            if isinstance(x, float) or isinstance(y, float):
-                assert x is not None and y is not None and abs(x - y) <= tol * max(1.0, abs(y)), (a, b)
-            else:
-                assert x == y, (a, b)
+        assert close(a, b, tol), (a, b)
