@@ -198,6 +198,15 @@ SELECT *, coalesce(InvoiceNo LIKE 'C%', false) AS IsCancelled,
 FROM invoice_lines
 """
 
+EVENT_GAPS_SQL = "WITH" + _SESSION_CTES + """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       (epoch_us(InvoiceDate) - epoch_us(lag(InvoiceDate) OVER (
+          PARTITION BY CustomerID
+          ORDER BY InvoiceDate, InvoiceNo NULLS FIRST, StockCode NULLS FIRST, Quantity NULLS FIRST,
+                   UnitPrice NULLS FIRST, Description NULLS FIRST, Country NULLS FIRST))) / 60000000.0 AS TimeDiff
+FROM lines
+"""
+
 SESSIONIZE_LINES_SQL = "WITH" + _SESSION_CTES + """
 SELECT l.*, s.SessionID, s.NewSession FROM lines l JOIN sess s USING (CustomerID, InvoiceDate)
 """
@@ -282,3 +291,28 @@ SELECT CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS
        (CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END)::DOUBLE AS f1
 FROM r
 """
+
+
+# ---------------------------------------------------------------- approximate statistics
+def approx_last_purchase_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Quantiles of days since last purchase across customers, to pick inactivity cuts."""
+    from basketflow.operators.sketches import approx_quantiles
+
+    return approx_quantiles(customer_features(spark, root), "LastPurchaseDays")
+
+
+def approx_distinct_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct invoices per customer (the TotalPurchases feature)."""
+    from basketflow.operators.sketches import approx_distinct_per_key
+
+    lines = tables.invoice_lines(spark, root).where(F.col("CustomerID").isNotNull())
+    return approx_distinct_per_key(lines, "CustomerID", "InvoiceNo").withColumnRenamed(
+        "estimated", "estimated_invoices"
+    )
+
+
+def heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products on at least 1 % of clean lines, in one aggregation pass."""
+    from basketflow.operators.sketches import heavy_hitters
+
+    return heavy_hitters(quality.clean_transactions(tables.invoice_lines(spark, root)), "StockCode")

@@ -84,9 +84,10 @@ def recommend_products(spark: SparkSession, root: str, n: int = recommend.TOP_N)
     return recommend_with_model(spark, root, fit_recommender(spark, root), n)
 
 
-def route(spark: SparkSession, root: str, matrix: DataFrame | None = None) -> DataFrame:
+def route(spark: SparkSession, root: str, matrix: DataFrame | None = None, requests_df: DataFrame | None = None) -> DataFrame:
     matrix = matrix if matrix is not None else interaction_matrix(spark, root)
-    return requests.route_requests(tables.offer_requests(spark, root), matrix.select("CustomerID"))
+    requests_df = requests_df if requests_df is not None else tables.offer_requests(spark, root)
+    return requests.route_requests(requests_df, matrix.select("CustomerID"))
 
 
 def recommendation_route(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +96,13 @@ def recommendation_route(spark: SparkSession, root: str) -> DataFrame:
 
 
 def requests_recommendations(spark: SparkSession, root: str, model: RecommenderModel) -> DataFrame:
-    routes = route(spark, root, model.table("matrix"))
+    return requests_recommendations_for(spark, root, model, tables.offer_requests(spark, root))
+
+
+def requests_recommendations_for(spark: SparkSession, root: str, model: RecommenderModel,
+                                 requests_df: DataFrame) -> DataFrame:
+    """Ranked recommendations for each request of ``requests_df``."""
+    routes = route(spark, root, model.table("matrix"), requests_df)
     personal = recommend_with_model(spark, root, model)
     popular = model.table("popular_items")
     mine = routes.where(F.col("route") == requests.ROUTE_PERSONAL).join(
