@@ -100,10 +100,10 @@ def requests_recommendations(spark: SparkSession, root: str, model: RecommenderM
 
 
 def requests_recommendations_for(spark: SparkSession, root: str, model: RecommenderModel,
-                                 requests_df: DataFrame) -> DataFrame:
+                                 requests_df: DataFrame, personal: DataFrame | None = None) -> DataFrame:
     """Ranked recommendations for each request of ``requests_df``."""
     routes = route(spark, root, model.table("matrix"), requests_df)
-    personal = recommend_with_model(spark, root, model)
+    personal = personal if personal is not None else recommend_with_model(spark, root, model)
     popular = model.table("popular_items")
     mine = routes.where(F.col("route") == requests.ROUTE_PERSONAL).join(
         personal.withColumnRenamed("CustomerID", "user_id"), "user_id"

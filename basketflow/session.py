@@ -39,7 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     or a test) a fresh local folder is made and registered, so jobs still run.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
