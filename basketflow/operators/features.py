@@ -173,3 +173,55 @@ def classification_metrics(scored: DataFrame, predicted: str = "predicted", actu
     return out.withColumn(
         "f1", ratio(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
     )
+
+
+def customer_state(lines: DataFrame) -> DataFrame:
+    """Per-customer sums that do not depend on the data's latest date.
+
+    From them, :func:`features_from_state` gives the six features for any latest
+    date; a customer's state changes only when that customer's lines change.
+    """
+    from basketflow.operators.quality import is_cancelled, is_valid_purchase
+    from basketflow.operators.sessions import customer_lines, session_summary_from_times, session_times
+
+    base = customer_lines(lines)
+    times = session_times(base).select("CustomerID", "InvoiceDate", "SessionID")
+    done = session_summary_from_times(base, times).select("CustomerID", "SessionID", "Completed")
+    labelled = (
+        base.join(times, ["CustomerID", "InvoiceDate"])
+        .join(done, ["CustomerID", "SessionID"], "left")
+        .withColumn("IsCancelled", is_cancelled())
+        .withColumn("Abandoned", ~F.coalesce(F.col("Completed"), F.lit(False)))
+        .withColumn("_valid_time", F.when(is_valid_purchase(), F.col("InvoiceDate")))
+    )
+    low, high = BASKET_CLIP
+    per_invoice = labelled.groupBy("CustomerID", "InvoiceNo").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(clip("Quantity", low, high)).alias("clipped_qty"),
+        F.count(F.col("Quantity")).alias("qty_lines"),
+        F.count_if("IsCancelled").alias("cancelled"),
+        F.max("InvoiceDate").alias("last_time"),
+        F.max("_valid_time").alias("last_valid"),
+        F.sum(F.col("Quantity") * F.col("UnitPrice")).cast("decimal(38,2)").alias("spent"),
+        F.count_if("Abandoned").alias("incomplete"),
+    )
+    return per_invoice.groupBy("CustomerID").agg(
+        F.count("InvoiceNo").alias("invoices"),
+        F.sum("lines").alias("lines"),
+        F.sum("clipped_qty").alias("clipped_qty"),
+        F.sum("qty_lines").alias("qty_lines"),
+        F.sum("cancelled").alias("cancelled"),
+        F.max("last_time").alias("last_time"),
+        F.max("last_valid").alias("last_valid"),
+        F.sum("spent").cast("decimal(38,2)").alias("spent"),
+        F.sum("incomplete").alias("incomplete"),
+    )
+
+
+def features_from_state(state: DataFrame, inactive_days: int = 60) -> DataFrame:
+    """The six features from customer state, dated at the latest time over all customers."""
+    latest = state.agg(F.max("last_time").alias("as_of"))
+    dated = state.crossJoin(F.broadcast(latest))
+    inactive = F.coalesce(elapsed_days(F.col("last_valid"), F.col("as_of")) > inactive_days, F.lit(False))
+    dated = dated.withColumn("abandoned", F.when(inactive, F.col("lines")).otherwise(F.col("incomplete")))
+    return features_from_partials(dated, F.col("as_of"))

@@ -54,7 +54,7 @@ def _norm(v):
 
 def _key(v):
     if isinstance(v, float):
-        return (1, f"{v:.5g}")
+        return (1, f"{v:.9e}")
     if isinstance(v, tuple):
         return (2, tuple(_key(x) for x in v))
     return (0 if v is None else 3, str(v))
