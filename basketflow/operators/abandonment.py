@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.timefn import elapsed_days
+from basketflow.session import checkpoint_root
 from basketflow.operators.quality import is_cancelled, is_valid_purchase
 from basketflow.operators.sessions import (
     GAP_MINUTES, MIN_ITEMS, customer_lines, session_summary_from_times, session_times,
@@ -45,7 +46,10 @@ def inactive_customers(lines: DataFrame, days: int = INACTIVE_DAYS) -> DataFrame
 def labelled_times(lines: DataFrame, gap_minutes: int = GAP_MINUTES, min_items: int = MIN_ITEMS,
                    inactive_days: int = INACTIVE_DAYS) -> DataFrame:
     """Distinct (customer, time) with SessionID, Completed and the customer's inactivity."""
-    times = session_times(lines, gap_minutes).select("CustomerID", "InvoiceDate", "SessionID")
+    # The session table feeds both the summary and the labels; it is written once
+    # (to the checkpoint folder) instead of being recomputed for each use.
+    checkpoint_root(lines.sparkSession)
+    times = session_times(lines, gap_minutes).select("CustomerID", "InvoiceDate", "SessionID").checkpoint()
     summary = session_summary_from_times(lines, times, min_items).select("CustomerID", "SessionID", "Completed")
     inactive = inactive_customers(lines, inactive_days).select("CustomerID", F.lit(True).alias("_inactive"))
     return (
