@@ -55,7 +55,7 @@ def customer_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_invoice_date(spark: SparkSession, root: str) -> DataFrame:
-    """The reference date for inactivity: latest time over lines with a customer."""
+    """The anchor date for inactivity: latest time over lines with a customer."""
     return abandonment.latest_invoice_date(tables.invoice_lines(spark, root))
 
 
