@@ -10,6 +10,7 @@ strings. Groups arrive sorted through Spark's shuffle files and are worked off o
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,20 +64,30 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def anchor_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``place``, ``before`` and ``after`` (first and last start, counted back from the place), ``seed`` and ``cover``."""
+    """``doc_id``, ``place``, ``before`` and ``after`` (first and last start, counted back from the place), ``seed``, ``cover`` and ``copy``.
+
+    Of anchors with equal cover in one stretch of input only the earliest has to be compared with others.
+    The rest are marked as copies and get a seed of their own, so that a string repeated without end is
+    spread over all tasks.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 data, offsets = utf8(part.column(1))
                 place, first, last, seed, cover = anchors(data, offsets)
                 row = np.searchsorted(offsets, place, "right") - 1
+                doc = part.column(0).to_numpy()[row]
+                order = np.lexsort((place, doc, cover))
+                copy = np.zeros(len(place), bool)
+                copy[order[1:]] = np.diff(cover[order]) == 0
+                seed = np.where(copy, mix(doc.astype(np.uint64) * np.uint64(1 << PLACE_BITS) + place.astype(np.uint64)), seed)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(row)), pa.array((place - offsets[row]).astype(np.int32)), pa.array((place - first).astype(np.int16)),
-                     pa.array((place - last).astype(np.int16)), pa.array(seed.view(np.int64)), pa.array(cover.view(np.int64))],
-                    ["doc_id", "place", "before", "after", "seed", "cover"],
+                     pa.array((place - last).astype(np.int16)), pa.array(seed.view(np.int64)), pa.array(cover.view(np.int64)), pa.array(copy)],
+                    ["doc_id", "place", "before", "after", "seed", "cover", "copy"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(find, "doc_id bigint, place int, before smallint, after smallint, seed bigint, cover bigint")
+    return docs.select("doc_id", "text").mapInArrow(find, "doc_id bigint, place int, before smallint, after smallint, seed bigint, cover bigint, copy boolean")
 
 
 def earlier_strings(group: np.ndarray, age: np.ndarray, before: np.ndarray, after: np.ndarray, texts: list[bytes]) -> np.ndarray:
@@ -113,20 +124,23 @@ def earlier_strings(group: np.ndarray, age: np.ndarray, before: np.ndarray, afte
     return found
 
 
-def repeated_spans(docs: DataFrame, block: int = 20_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, block: int = 20_000, most: int = 50_000) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of stretches, in bytes, that strings of LENGTH bytes cover which start earlier too.
 
     Earlier is a smaller doc_id, or an earlier start in the same text; stretches of one text may overlap.
+    Groups are sorted in blocks of about ``block`` rows. Groups of over ``most`` rows don't fit one task:
+    their strings are grouped by hash instead, which Spark sums up before it moves them.
     """
     # Most repeats are copies of all that an anchor's strings cover; only the first of each kind is compared further.
     kind = Window.partitionBy("seed", "cover").orderBy("doc_id", "place")
     seed = Window.partitionBy("seed")
-    rows = anchor_rows(docs).withColumn("nth", F.row_number().over(kind)).withColumns({"low": F.min("cover").over(seed), "high": F.max("cover").over(seed)})
-    rows = stored(rows.where("nth > 1 or low < high").select("doc_id", "place", "before", "after", "seed", (F.col("nth") > 1).alias("copy")), "anchors")
+    rows = anchor_rows(docs).withColumn("copy", F.col("copy") | (F.row_number().over(kind) > 1)).withColumns(
+        {"low": F.min("cover").over(seed), "high": F.max("cover").over(seed), "crowd": F.sum((~F.col("copy")).cast("int")).over(seed)}
+    )
+    rows = stored(rows.where("copy or low < high").select("doc_id", "place", "before", "after", "seed", "copy", (F.col("crowd") > most).alias("crowded")), "anchors")
     copies = rows.where("copy").select(
         "doc_id", (F.col("place") - F.col("before")).alias("start"), (F.col("place") - F.col("after") + LENGTH).alias("end")
     )
-    asked = rows.where("not copy").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "place", "before", "after")).alias("asked"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,11 +166,26 @@ def repeated_spans(docs: DataFrame, block: int = 20_000) -> DataFrame:
                 [pa.array(doc[row]), pa.array((place[row] - far + 1).astype(np.int32)), pa.array((place[row] - near + LENGTH).astype(np.int32))], ["doc_id", "start", "end"]
             )
 
-    contexts = docs.select("doc_id", "text").join(asked, "doc_id").mapInArrow(
-        cut_out, "doc_id bigint, seed bigint, place int, before smallint, after smallint, bytes binary"
-    )
-    compared = contexts.repartition("seed").sortWithinPartitions("seed").mapInArrow(compare, "doc_id bigint, start int, end int")
-    return copies.unionByName(compared)
+    def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, place, before, after, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "place", "before", "after", "bytes"))):
+                starts = range(before - after + 1)
+                digests = [hashlib.blake2b(text[k : k + LENGTH], digest_size=16).digest() for k in starts]
+                yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array([doc] * len(starts)), pa.array([place - before + k for k in starts], pa.int32())], ["string", "doc_id", "start"])
+
+    def contexts(chosen: str) -> DataFrame:
+        asked = rows.where("not copy").where(chosen).groupBy("doc_id").agg(F.collect_list(F.struct("seed", "place", "before", "after")).alias("asked"))
+        return docs.select("doc_id", "text").join(asked, "doc_id").mapInArrow(
+            cut_out, "doc_id bigint, seed bigint, place int, before smallint, after smallint, bytes binary"
+        )
+
+    compared = contexts("not crowded").repartition("seed").sortWithinPartitions("seed").mapInArrow(compare, "doc_id bigint, start int, end int")
+    if rows.where("crowded").isEmpty():
+        return copies.unionByName(compared)
+    strings = stored(contexts("crowded").mapInArrow(single_strings, "string binary, doc_id bigint, start int"), "strings")
+    first = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    later = strings.join(first, "string").where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+    return copies.unionByName(compared).unionByName(later)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], column: str, least: int) -> Iterator[pa.Table]:
@@ -185,16 +214,16 @@ def inner_characters(data: bytes, start: int, end: int) -> list[int]:
     return [start, end] if start < end else []
 
 
-def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False, most: int = 50_000) -> DataFrame:
     """Take out of every text all bytes that a string of LENGTH bytes covers which also starts earlier.
 
     Earlier is a smaller doc_id, or an earlier start in the same text; matches stay within one text and
     are judged on the texts as given. Adds ``removed`` (array of start and end in bytes, apart from each
     other) and ``kept``, the remaining bytes. With ``whole_characters``, characters that a stretch covers
-    only in part stay, so that what is kept is valid text. A null text counts as empty. doc_id must be unique and not null; columns with the new names are replaced.
+    only in part stay, so that what is kept is valid text. ``most`` is that of ``repeated_spans``. A null text counts as empty. doc_id must be unique and not null; columns with the new names are replaced.
     """
     docs = docs.drop("removed", "kept")
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(docs, most=most).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined = docs.join(spans, "doc_id", "left")
     names = [c for c in joined.columns if c != "spans"]
     ranges = F.array().cast("array<struct<start:bigint,end:bigint>>").alias("removed")

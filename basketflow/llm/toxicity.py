@@ -102,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, least:
     known = docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic").toPandas()
     data, offsets = utf8(pa.array(known["text"], pa.string()))
     _, _, hashes, bounds = word_hashes(data, offsets, LETTERS)
-    marks = [s[0] if len(s) else 0 for s in shingle_sets(hashes, bounds, 3)]
+    marks = [s[0] if len(s) else 0 for s in shingle_sets(hashes, bounds, 5)]
     once = np.zeros(len(known), bool)
     once[np.unique(np.array(marks, np.uint64), return_index=True)[1]] = True
     toxic = known["toxic"].to_numpy() == 1
