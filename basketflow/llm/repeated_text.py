@@ -67,8 +67,8 @@ def anchor_rows(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``place``, ``before`` and ``after`` (first and last start, counted back from the place), ``seed``, ``cover`` and ``copy``.
 
     Of anchors with equal cover in one stretch of input only the earliest has to be compared with others.
-    The rest are marked as copies and get a seed of their own, so that a string repeated without end is
-    spread over all tasks.
+    The rest are marked as copies and get one of 65,536 small seeds and no cover, so that a string repeated
+    without end is spread over all tasks.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +80,8 @@ def anchor_rows(docs: DataFrame) -> DataFrame:
                 order = np.lexsort((place, doc, cover))
                 copy = np.zeros(len(place), bool)
                 copy[order[1:]] = np.diff(cover[order]) == 0
-                seed = np.where(copy, mix(doc.astype(np.uint64) * np.uint64(1 << PLACE_BITS) + place.astype(np.uint64)), seed)
+                seed[copy] = ((doc + place)[copy] & 0xFFFF).astype(np.uint64)
+                cover[copy] = 0
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(row)), pa.array((place - offsets[row]).astype(np.int32)), pa.array((place - first).astype(np.int16)),
                      pa.array((place - last).astype(np.int16)), pa.array(seed.view(np.int64)), pa.array(cover.view(np.int64)), pa.array(copy)],
@@ -146,6 +147,8 @@ def repeated_spans(docs: DataFrame, block: int = 20_000, most: int = 50_000) ->
         for batch in batches:
             for part in slices(batch, "text"):
                 for doc, text, asked in zip(*(part.column(k) for k in range(3))):
+                    if not asked.is_valid:
+                        continue
                     data, rows = text.as_py().encode(), pa.RecordBatch.from_struct_array(asked.values)
                     place, before, after = (rows.column(c).to_numpy() for c in ("place", "before", "after"))
                     texts = [data[a:b] for a, b in zip((place - before).tolist(), (place - after + LENGTH).tolist())]
@@ -175,7 +178,8 @@ def repeated_spans(docs: DataFrame, block: int = 20_000, most: int = 50_000) ->
 
     def contexts(chosen: str) -> DataFrame:
         asked = rows.where("not copy").where(chosen).groupBy("doc_id").agg(F.collect_list(F.struct("seed", "place", "before", "after")).alias("asked"))
-        return docs.select("doc_id", "text").join(asked, "doc_id").mapInArrow(
+        # A left join shuffles the texts just as the final one does, so that Spark moves them only once.
+        return docs.select("doc_id", "text").join(asked, "doc_id", "left").mapInArrow(
             cut_out, "doc_id bigint, seed bigint, place int, before smallint, after smallint, bytes binary"
         )
 
