@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketflow.sources.tables import LINE_COLUMNS
 
 # A product code is 5 or 6 ASCII letters or digits; 'POST', 'CARRIAGE' and '12345.0' are not.
-PRODUCT_CODE_PATTERN = r"^[A-Za-z0-9]{5,6}$"
+PRODUCT_CODE_PATTERN = r"\A[A-Za-z0-9]{5,6}\z"
 
 # Reasons a line leaves the clean table, in the order they are charged.
 REJECT_REASONS = ("missing_customer", "bad_quantity", "non_product_code")

@@ -13,6 +13,7 @@ from basketflow.plans import lines as line_jobs
 from basketflow.plans import models, recommendations
 from basketflow.session import scratch_path
 from basketflow.sources import ingest, registry, sinks, tables
+from basketflow.sources.files import VersionedFolder
 
 # Lines before this time form the first batch of the incremental feature job.
 FEATURE_CUT = dt.datetime(2025, 6, 1)
@@ -76,10 +77,8 @@ def train_and_publish(spark: SparkSession, root: str, registry_root: str) -> str
         "popular_items": recommender.table("popular_items"),
         "bandit_state": state,
     }
-    version = registry.publish(spark, registry_root, artefacts)
-    trained.model.write().overwrite().save(registry.artefact_path(registry_root, "classifier", version))
-    trained.metrics.write.mode("overwrite").parquet(registry.artefact_path(registry_root, "classifier_metrics", version))
-    return version
+    savers = {"classifier": trained.model.save, "classifier_metrics": trained.metrics.write.parquet}
+    return registry.publish(spark, registry_root, artefacts, savers)
 
 
 def line_feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -114,37 +113,27 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
-        self.version = 0
-
-    def _path(self, part: str, version: int | None = None) -> str:
-        v = self.version if version is None else version
-        return os.path.join(self.folder, f"v{v:06d}", part)
-
-    def applied(self) -> set[int]:
-        if self.version == 0:
-            return set()
-        return {r["batch_id"] for r in self.spark.read.parquet(self._path("batches")).collect()}
+        self.folder = folder.rstrip("/")
+        self.versions = VersionedFolder(spark, folder)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.applied():
+        """Add a batch of lines; one that was merged before, by whichever store object, changes nothing."""
+        if str(batch_id) in {step for _, step in self.versions.versions()}:
             return
-        nxt = self.version + 1
-        history_dir = os.path.join(self.folder, "history")
-        batch.write.mode("overwrite").parquet(os.path.join(history_dir, f"batch_id={batch_id}"))
+        previous, version = self.versions.current(), self.versions.new()
+        history_dir = f"{self.folder}/history"
+        batch.write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
         history = self.spark.read.schema(tables.INVOICE_LINES_SCHEMA).parquet(history_dir)
         touched = batch.where(F.col("CustomerID").isNotNull()).select("CustomerID").distinct()
         fresh = features.customer_state(history.join(touched, "CustomerID", "left_semi"))
-        if self.version:
-            kept = self.spark.read.parquet(self._path("state")).join(touched, "CustomerID", "left_anti")
+        if previous:
+            kept = self.spark.read.parquet(self.versions.path(previous, "state")).join(touched, "CustomerID", "left_anti")
             fresh = kept.unionByName(fresh.select(*kept.columns))
-        sinks.write_parquet(fresh, self._path("state", nxt))
-        done = sorted(self.applied() | {batch_id})
-        sinks.write_parquet(self.spark.createDataFrame([(b,) for b in done], "batch_id bigint"), self._path("batches", nxt))
-        self.version = nxt
+        sinks.write_parquet(fresh, self.versions.path(version, "state"))
+        self.versions.finish(version, str(batch_id))
 
     def features(self) -> DataFrame:
-        return features.features_from_state(self.spark.read.parquet(self._path("state")))
+        return features.features_from_state(self.spark.read.parquet(self.versions.path(self.versions.current(), "state")))
 
 
 def incremental_user_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -9,11 +9,14 @@ spelled differently in one extract cannot silently drop that extract's column.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from basketflow.functions.ids import canonical_float_id, canonical_text_id
+from basketflow.sources import sinks
 from basketflow.sources.tables import LINE_COLUMNS, table_path
 
 REQUIRED_COLUMNS = tuple(LINE_COLUMNS)
@@ -106,3 +109,23 @@ def ingest(spark: SparkSession, root: str, names=("invoice_lines", "legacy_invoi
     for part in parts[1:]:
         out = out.unionByName(part, allowMissingColumns=True)
     return out
+
+
+CSV_TYPES = {"Quantity": "bigint", "InvoiceDate": "timestamp_ntz", "UnitPrice": "decimal(20,6)"}
+
+
+def load_csv_extract(spark: SparkSession, path: str, name: str, time_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> DataFrame:
+    """Read one extract from headered text, with column types fixed by normalised name.
+
+    Times are in ``time_format``. An unreadable time or number fails the job; empty text is null.
+    """
+    header = spark.read.options(**sinks.CSV_OPTIONS).option("multiLine", True).csv(path).columns
+    schema = StructType([StructField(h, _parse_datatype_string(CSV_TYPES.get(normalise_header(h), "string"))) for h in header])
+    lines = require_columns(normalize_columns(sinks.read_csv(spark, path, schema, timestampNTZFormat=time_format)), name)
+    return lines.withColumns({c: F.nullif(F.col(c), F.lit("")) for c, kind in lines.dtypes if kind == "string"})
+
+
+def ingest_csv(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """``ingest`` for extracts that are headered text, given as name and path."""
+    checked = {name: load_csv_extract(spark, path, name) for name, path in paths.items()}
+    return reduce(DataFrame.unionByName, [canonical_lines(df, name) for name, df in checked.items()])

@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.sources import files
+
 VERSION_FORMAT = "%Y%m%d_%H%M%S"
 MANIFEST_SCHEMA = "artefact string, version string, rows bigint"
 
@@ -27,16 +30,33 @@ def artefact_path(root: str, name: str, version: str) -> str:
     return os.path.join(root, "artefacts", name, f"version={version}")
 
 
-def publish(spark: SparkSession, root: str, artefacts: dict[str, DataFrame], version: str | None = None) -> str:
-    """Write each artefact, count what was written, then write the manifest last."""
-    version = version or new_version()
+def claim_version(spark: SparkSession, root: str) -> str:
+    """A version name that no other publish has: the current second, or the next free one after it."""
+    now = dt.datetime.now(dt.timezone.utc)
+    while not files.claim(spark, os.path.join(root, "claimed", new_version(now))):
+        now += dt.timedelta(seconds=1)
+    return new_version(now)
+
+
+def publish(
+    spark: SparkSession, root: str, artefacts: dict[str, DataFrame], savers: dict[str, Callable[[str], None]] | None = None,
+    version: str | None = None,
+) -> str:
+    """Write each table and let each of ``savers`` save its model, count the tables, then write the manifest last.
+
+    The manifest is one file, which appears whole or not at all; if anything fails before it, readers
+    keep the version before.
+    """
+    version = version or claim_version(spark, root)
     counts = []
     for name, df in artefacts.items():
         path = artefact_path(root, name, version)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         counts.append((name, version, spark.read.parquet(path).count()))
+    for name, save in (savers or {}).items():
+        save(artefact_path(root, name, version))
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
-    manifest.write.mode("overwrite").parquet(os.path.join(root, "manifest", f"version={version}"))
+    manifest.coalesce(1).write.parquet(os.path.join(root, "manifest", f"version={version}"))
     return version
 
 

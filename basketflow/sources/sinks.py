@@ -8,6 +8,7 @@ the whole lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -17,13 +18,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
+# Quotes are escaped by doubling; blanks at either end of a value and line breaks within it are part of it.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Headered text export without an index column; quotes escaped by doubling."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """Headered text export without an index column; null is an empty field."""
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, **options) -> DataFrame:
+    """Headered text with fixed column types; a value that can't be read as its type fails the job."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS | {"multiLine": True, "mode": "FAILFAST", "enforceSchema": True} | options).csv(path)
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -34,6 +35,8 @@ def _norm(v):
         return v
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
