@@ -146,7 +146,7 @@ def repeated_spans(docs: DataFrame, block: int = 20_000, most: int = 50_000) ->
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                for doc, text, asked in zip(*(part.column(k) for k in range(3))):
+                for doc, text, asked in zip(*(part.column(c) for c in ("doc_id", "text", "_asked"))):
                     if not asked.is_valid:
                         continue
                     data, rows = text.as_py().encode(), pa.RecordBatch.from_struct_array(asked.values)
@@ -177,9 +177,9 @@ def repeated_spans(docs: DataFrame, block: int = 20_000, most: int = 50_000) ->
                 yield pa.RecordBatch.from_arrays([pa.array(digests), pa.array([doc] * len(starts)), pa.array([place - before + k for k in starts], pa.int32())], ["string", "doc_id", "start"])
 
     def contexts(chosen: str) -> DataFrame:
-        asked = rows.where("not copy").where(chosen).groupBy("doc_id").agg(F.collect_list(F.struct("seed", "place", "before", "after")).alias("asked"))
-        # A left join shuffles the texts just as the final one does, so that Spark moves them only once.
-        return docs.select("doc_id", "text").join(asked, "doc_id", "left").mapInArrow(
+        asked = rows.where("not copy").where(chosen).groupBy("doc_id").agg(F.collect_list(F.struct("seed", "place", "before", "after")).alias("_asked"))
+        # A left join of all columns shuffles the texts just as the final one does, so that Spark moves them only once.
+        return docs.join(asked, "doc_id", "left").mapInArrow(
             cut_out, "doc_id bigint, seed bigint, place int, before smallint, after smallint, bytes binary"
         )
 
@@ -227,9 +227,9 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False, most: int =
     only in part stay, so that what is kept is valid text. ``most`` is that of ``repeated_spans``. A null text counts as empty. doc_id must be unique and not null; columns with the new names are replaced.
     """
     docs = docs.drop("removed", "kept")
-    spans = repeated_spans(docs, most=most).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(docs, most=most).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     joined = docs.join(spans, "doc_id", "left")
-    names = [c for c in joined.columns if c != "spans"]
+    names = [c for c in joined.columns if c != "_spans"]
     ranges = F.array().cast("array<struct<start:bigint,end:bigint>>").alias("removed")
     schema = docs.select(*names, ranges, F.lit(b"").alias("kept")).schema
 
@@ -237,7 +237,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False, most: int =
         for batch in batches:
             for part in slices(batch, "text"):
                 removed, kept = [], []
-                for text, spans in zip(part.column("text"), part.column("spans").to_pylist()):
+                for text, spans in zip(part.column("text"), part.column("_spans").to_pylist()):
                     data, runs = (text.as_py() or "").encode(), []
                     for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
                         if runs and start <= runs[-1][1]:

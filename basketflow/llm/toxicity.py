@@ -80,15 +80,17 @@ class ToxicityModel:
 
 def marking_words(hashes: np.ndarray, row: np.ndarray, toxic: np.ndarray, least: float) -> np.ndarray:
     """Words in at least a share ``least`` of the toxic texts and ten times rarer, at least, in the others."""
-    pairs = np.unique(np.stack([hashes, row.astype(np.uint64)]), axis=1)
-    words, at = np.unique(pairs[0], return_inverse=True)
-    inside = toxic[pairs[1].astype(int)]
+    order = np.lexsort((row, hashes))
+    hashes, row = hashes[order], row[order]
+    once = np.append(True, (np.diff(hashes) != 0) | (np.diff(row) != 0))[: len(row)]  # a word counts once for a text
+    words, at = np.unique(hashes[once], return_inverse=True)
+    inside = toxic[row[once]]
     bad, good = np.bincount(at[inside], minlength=len(words)), np.bincount(at[~inside], minlength=len(words))
     n_bad, n_good = max(1, toxic.sum()), max(1, (~toxic).sum())
     return words[(bad >= max(3, least * n_bad)) & (bad / n_bad >= 10 * (good + 0.5) / n_good)]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000, least: float = 0.05, rounds: int = 15, seed: int = 7) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, least: float = 0.05, rounds: int = 15, seed: int = 7) -> ToxicityModel:
     """Learn from ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, joined by doc_id.
 
     About ``sample`` labelled rows, drawn at random, reach the driver, or all if there are fewer. A label
