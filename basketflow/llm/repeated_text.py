@@ -132,10 +132,11 @@ def repeated_spans(docs: DataFrame, block: int = 20_000, most: int = 50_000) ->
     Groups are sorted in blocks of about ``block`` rows. Groups of over ``most`` rows don't fit one task:
     their strings are grouped by hash instead, which Spark sums up before it moves them.
     """
+    # Both windows below find their rows together in one partitioning by seed.
     # Most repeats are copies of all that an anchor's strings cover; only the first of each kind is compared further.
     kind = Window.partitionBy("seed", "cover").orderBy("doc_id", "place")
     seed = Window.partitionBy("seed")
-    rows = anchor_rows(docs).withColumn("copy", F.col("copy") | (F.row_number().over(kind) > 1)).withColumns(
+    rows = anchor_rows(docs).repartition("seed").withColumn("copy", F.col("copy") | (F.row_number().over(kind) > 1)).withColumns(
         {"low": F.min("cover").over(seed), "high": F.max("cover").over(seed), "crowd": F.sum((~F.col("copy")).cast("int")).over(seed)}
     )
     rows = stored(rows.where("copy or low < high").select("doc_id", "place", "before", "after", "seed", "copy", (F.col("crowd") > most).alias("crowded")), "anchors")
