@@ -16,26 +16,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.tables import stored
-from basketflow.llm.words import shingle_sets, slices, utf8, word_hashes
+from basketflow.llm.words import LOWER, mix, shingle_sets, slices, utf8, word_hashes
 
 #: Letters, digits and all bytes of other scripts make words.
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
+def stem_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, shortest: int = 5, longest: int = 9) -> Iterator[np.ndarray]:
+    """Hashes of the words' first 5, 6, ... 9 bytes, in lower case; 0 for words that have no byte more."""
+    low, stems = LOWER[data], np.zeros(len(starts), np.uint64)
+    for size in range(1, longest + 1 if len(starts) else 1):
+        byte = low[np.minimum(starts + size - 1, len(low) - 1)]
+        stems = stems * np.uint64(0x100000001B3) + byte.astype(np.uint64) + np.uint64(1)
+        if size >= shortest:
+            yield np.where(ends - starts > size, mix(stems), np.uint64(0))
+
+
 @dataclass
 class ToxicityModel:
-    """Word weights by sorted hash, moves between states (from, to), and how marginals become a score."""
+    """Weights of words and stems by sorted hash, moves between states (from, to), and how marginals become a score."""
 
     words: np.ndarray
     weights: np.ndarray
     moves: np.ndarray = field(default_factory=lambda: np.array([[1.0, 0.01], [0.6, 0.4]]))
     calibration: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
-    def word_numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Place of each word among ``words``; their number for all others."""
-        at = np.searchsorted(self.words, hashes)
-        return np.where(np.append(self.words, 0)[at] == hashes, at, len(self.words)) if len(self.words) else np.zeros(len(hashes), int)
+    def numbers(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Place of each word among ``words``, else that of its longest stem there; their number for all others."""
+        unknown = len(self.words)
+        found = np.full(len(hashes), unknown)
+        known = np.append(self.words, np.uint64(0))
+        for keys in (*stem_hashes(data, starts, ends), hashes) if unknown else ():
+            at = np.searchsorted(self.words, keys)
+            found = np.where((known[at] == keys) & (at < unknown), at, found)
+        return found
 
     def marginals(self, factors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Chance of each word to be toxic; and the odds that the words before and after it give.
@@ -79,7 +94,7 @@ class ToxicityModel:
 
 
 def marking_words(hashes: np.ndarray, row: np.ndarray, toxic: np.ndarray, least: float) -> np.ndarray:
-    """Words in at least a share ``least`` of the toxic texts and ten times rarer, at least, in the others."""
+    """Words or stems in at least a share ``least`` of the toxic texts and ten times rarer, at least, in the others."""
     order = np.lexsort((row, hashes))
     hashes, row = hashes[order], row[order]
     once = np.append(True, (np.diff(hashes) != 0) | (np.diff(row) != 0))[: len(row)]  # a word counts once for a text
@@ -103,7 +118,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, least:
     drawn = stored(labels.sample(share, seed) if share < 1 else labels, "labels")
     known = docs.where("text is not null").select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic").toPandas()
     data, offsets = utf8(pa.array(known["text"], pa.string()))
-    _, _, hashes, bounds = word_hashes(data, offsets, LETTERS)
+    starts, ends, hashes, bounds = word_hashes(data, offsets, LETTERS)
     marks = [s[0] if len(s) else 0 for s in shingle_sets(hashes, bounds, 5)]
     once = np.zeros(len(known), bool)
     once[np.unique(np.array(marks, np.uint64), return_index=True)[1]] = True
@@ -112,8 +127,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, least:
     used = once[row]
     model = ToxicityModel(np.zeros(0, np.uint64), np.zeros(1))
     if 0 < toxic.sum() < len(toxic):
-        model.words = marking_words(hashes[used], row[used], toxic, least)
-    number = model.word_numbers(hashes)
+        kinds = (hashes, *stem_hashes(data, starts, ends))
+        model.words = np.unique(np.concatenate([marking_words(h[used & (h > 0)], row[used & (h > 0)], toxic, least) for h in kinds]))
+    number = model.numbers(data, starts, ends, hashes)
     truth = ((number < len(model.words)) & toxic[row]).astype(float)
     _fit_chain(model, number, truth, bounds, rounds)
     chance = model.marginals(np.exp(model.weights)[number], bounds)[0]
@@ -176,7 +192,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
             for part in slices(batch, "text"):
                 data, offsets = utf8(part.column("text"))
                 starts, ends, hashes, bounds = word_hashes(data, offsets, LETTERS)
-                chance = model.marginals(factors[model.word_numbers(hashes)], bounds)[0]
+                chance = model.marginals(factors[model.numbers(data, starts, ends, hashes)], bounds)[0]
                 score = 1 / (1 + np.exp(-np.clip(model.evidence(chance, bounds) @ model.calibration, -30, 30)))
                 found = np.flatnonzero(chance > span_chance)
                 row = np.searchsorted(bounds, found, "right") - 1
