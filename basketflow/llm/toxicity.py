@@ -105,7 +105,7 @@ def marking_words(hashes: np.ndarray, row: np.ndarray, toxic: np.ndarray, least:
     return words[(bad >= max(3, least * n_bad)) & (bad / n_bad >= 10 * (good + 0.5) / n_good)]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, least: float = 0.05, rounds: int = 15, seed: int = 7) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, least: float = 0.03, rounds: int = 15, seed: int = 7) -> ToxicityModel:
     """Learn from ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, joined by doc_id.
 
     About ``sample`` labelled rows, drawn at random, reach the driver, or all if there are fewer. A label
