@@ -78,11 +78,14 @@ def default_as_of(labelled: DataFrame) -> DataFrame:
 def user_features(labelled: DataFrame, as_of=None) -> DataFrame:
     """The six behaviour features per customer from labelled lines.
 
-    ``as_of`` is a timestamp literal or None for the data's latest time.
+    ``as_of`` is a timestamp literal, a one-row table with such a column, or None for the latest time of
+    ``labelled``. A table from the unlabelled lines saves labelling them a second time.
     """
     partials = customer_partials(invoice_partials(labelled))
     if as_of is None:
-        dated = partials.crossJoin(F.broadcast(default_as_of(labelled)))
+        as_of = default_as_of(labelled)
+    if isinstance(as_of, DataFrame):
+        dated = partials.crossJoin(F.broadcast(as_of.toDF("as_of")))
         return features_from_partials(dated, F.col("as_of"))
     return features_from_partials(partials, F.lit(as_of).cast("timestamp_ntz"))
 
@@ -117,18 +120,13 @@ def sample_abandoners(features: DataFrame, n: int = 3) -> DataFrame:
     return features.where(F.col("AbandonmentRate") > 0).orderBy("CustomerID").limit(n)
 
 
-def customer_feature_lookup(features: DataFrame, customer_id) -> DataFrame:
-    """One customer's feature row; the id may be text or a number."""
-    if customer_id is None:
-        return features.limit(0)
+def customer_feature_lookup(lines: DataFrame, customer_id) -> DataFrame:
+    """One customer's feature row from that customer's lines and the latest date of all; the id may be text or a number."""
     if isinstance(customer_id, float):
-        key = str(int(customer_id)) if customer_id == customer_id else None
-    else:
-        key = str(customer_id)
-    if key is None:
-        return features.limit(0)
-    wanted = canonical_text_id(F.lit(key))
-    return features.where(F.col("CustomerID") == wanted)
+        customer_id = int(customer_id) if customer_id == customer_id else None
+    wanted = canonical_text_id(F.lit(None if customer_id is None else str(customer_id)).cast("string"))
+    latest = lines.where(F.col("CustomerID").isNotNull()).agg(F.max("InvoiceDate").alias("as_of"))
+    return features_from_state(customer_state(lines.where(F.col("CustomerID") == wanted)), latest=latest)
 
 
 def abandoners_value(features: DataFrame, threshold: float = TARGET_THRESHOLD) -> DataFrame:
@@ -142,13 +140,16 @@ def abandoners_value(features: DataFrame, threshold: float = TARGET_THRESHOLD) -
     )
 
 
-def split_training_set(training: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """Assign 'train' or 'test' from a hash of (seed, CustomerID): repeatable anywhere."""
+def split_name(test_size: float = 0.2, seed: int = 42) -> Column:
+    """'train' or 'test' from a hash of (seed, CustomerID): repeatable anywhere."""
     bucket = F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("CustomerID"))), 1, 8), 16, 10)
     u = bucket.cast("double") / F.lit(float(16 ** 8))
-    return training.select(
-        "CustomerID", F.when(u < test_size, F.lit("test")).otherwise(F.lit("train")).alias("split")
-    )
+    return F.when(u < test_size, F.lit("test")).otherwise(F.lit("train"))
+
+
+def split_training_set(training: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Which customers are for training and which for testing."""
+    return training.select("CustomerID", split_name(test_size, seed).alias("split"))
 
 
 def classification_metrics(scored: DataFrame, predicted: str = "predicted", actual: str = "actual") -> DataFrame:
@@ -218,9 +219,10 @@ def customer_state(lines: DataFrame) -> DataFrame:
     )
 
 
-def features_from_state(state: DataFrame, inactive_days: int = 60) -> DataFrame:
-    """The six features from customer state, dated at the latest time over all customers."""
-    latest = state.agg(F.max("last_time").alias("as_of"))
+def features_from_state(state: DataFrame, inactive_days: int = 60, latest: DataFrame | None = None) -> DataFrame:
+    """The six features from customer state, dated at the one row ``as_of`` of ``latest``, else at the state's latest time."""
+    if latest is None:
+        latest = state.agg(F.max("last_time").alias("as_of"))
     dated = state.crossJoin(F.broadcast(latest))
     inactive = F.coalesce(elapsed_days(F.col("last_valid"), F.col("as_of")) > inactive_days, F.lit(False))
     dated = dated.withColumn("abandoned", F.when(inactive, F.col("lines")).otherwise(F.col("incomplete")))

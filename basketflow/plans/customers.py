@@ -22,7 +22,7 @@ def labelled_lines(spark: SparkSession, root: str, keep_inactive: bool = False)
 
 
 def customer_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.user_features(labelled_lines(spark, root))
+    return features.user_features(labelled_lines(spark, root), latest_invoice_date(spark, root))
 
 
 def customer_training_set(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +102,7 @@ def sample_abandoners(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
 
 def customer_feature_lookup(spark: SparkSession, root: str, customer_id=LOOKUP_CUSTOMER_ID) -> DataFrame:
     """One customer's feature row by text or numeric id."""
-    return features.customer_feature_lookup(customer_features(spark, root), customer_id)
+    return features.customer_feature_lookup(tables.invoice_lines(spark, root), customer_id)
 
 
 def split_training_set(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:

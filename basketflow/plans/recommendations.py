@@ -32,7 +32,7 @@ def product_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 def popular_products(spark: SparkSession, root: str, n: int = recommend.TOP_N) -> DataFrame:
     """The list unknown users receive: top products by line count with descriptions."""
-    return recommend.popular_products(product_popularity(spark, root), descriptions(spark, root), n)
+    return recommend.popular_products(clean_lines(spark, root), descriptions(spark, root), n)
 
 
 def item_index(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +63,7 @@ def fit_recommender(spark: SparkSession, root: str, out: str | None = None, k: i
     sinks.write_parquet(recommend.item_factors(spark, items, v), model.path("item_factors"))
     items.unpersist()
     item_table = model.table("item_factors")
-    sinks.write_parquet(recommend.user_factors(spark, matrix, item_table), model.path("user_factors"))
+    sinks.write_parquet(recommend.user_factors(matrix, item_table), model.path("user_factors"))
     sinks.write_parquet(popular_products(spark, root), model.path("popular_items"))
     return model
 
@@ -95,15 +95,11 @@ def recommendation_route(spark: SparkSession, root: str) -> DataFrame:
     return route(spark, root)
 
 
-def requests_recommendations(spark: SparkSession, root: str, model: RecommenderModel) -> DataFrame:
-    return requests_recommendations_for(spark, root, model, tables.offer_requests(spark, root))
-
-
-def requests_recommendations_for(spark: SparkSession, root: str, model: RecommenderModel,
-                                 requests_df: DataFrame, personal: DataFrame | None = None) -> DataFrame:
-    """Ranked recommendations for each request of ``requests_df``."""
-    routes = route(spark, root, model.table("matrix"), requests_df)
-    personal = personal if personal is not None else recommend_with_model(spark, root, model)
+def recommend_for_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Five recommendations per offer request, personal or popular."""
+    model = fit_recommender(spark, root)
+    routes = route(spark, root, model.table("matrix"))
+    personal = recommend_with_model(spark, root, model)
     popular = model.table("popular_items")
     mine = routes.where(F.col("route") == requests.ROUTE_PERSONAL).join(
         personal.withColumnRenamed("CustomerID", "user_id"), "user_id"
@@ -116,11 +112,6 @@ def requests_recommendations_for(spark: SparkSession, root: str, model: Recommen
     return mine.select(*cols).unionByName(others.select(*cols))
 
 
-def recommend_for_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Five recommendations per offer request, personal or popular."""
-    return requests_recommendations(spark, root, fit_recommender(spark, root))
-
-
 # ---------------------------------------------------------------- SQL statements
 _CLEAN = """
 clean AS (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import abandonment, bandit, embeddings, features
 from basketflow.plans import lines as line_jobs
-from basketflow.plans import models, recommendations
+from basketflow.plans import customers, models, recommendations
 from basketflow.session import scratch_path
 from basketflow.sources import ingest, registry, sinks, tables
 from basketflow.sources.files import VersionedFolder
@@ -67,7 +67,7 @@ def train_and_publish(spark: SparkSession, root: str, registry_root: str) -> str
     manifest) happens only when all three succeeded.
     """
     staging = os.path.join(registry_root, "staging", registry.new_version())
-    feats = sinks.materialize(spark, line_feature_table(spark, root), os.path.join(staging, "user_features"))
+    feats = sinks.materialize(spark, customers.customer_features(spark, root), os.path.join(staging, "user_features"))
     trained = models.fit_classifier(spark, features.training_set(feats), os.path.join(staging, "classifier"))
     recommender = recommendations.fit_recommender(spark, root, os.path.join(staging, "recommender"))
     state = bandit.update_bandit(tables.discount_feedback(spark, root))
@@ -81,10 +81,6 @@ def train_and_publish(spark: SparkSession, root: str, registry_root: str) -> str
     return registry.publish(spark, registry_root, artefacts, savers)
 
 
-def line_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return features.user_features(abandonment.detect_abandonment(tables.invoice_lines(spark, root)))
-
-
 def train_all_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fit and publish all models together; one row per published table."""
     registry_root = out or scratch_path(spark, "model_registry")
