@@ -93,8 +93,12 @@ class ToxicityModel:
         return np.stack([np.ones(len(total)), np.log1p(total), top], axis=1)
 
 
-def marking_words(hashes: np.ndarray, row: np.ndarray, toxic: np.ndarray, least: float) -> np.ndarray:
-    """Words or stems in at least a share ``least`` of the toxic texts and ten times rarer, at least, in the others."""
+def marking_words(hashes: np.ndarray, row: np.ndarray, toxic: np.ndarray, evidence: float) -> np.ndarray:
+    """Words or stems of three toxic texts or more, at least ten times rarer in the others, that chance doesn't explain.
+
+    ``evidence`` is the least log-likelihood ratio of a word that depends on the label against one that doesn't.
+    A share of all toxic texts would shut out the words of languages with few texts.
+    """
     order = np.lexsort((row, hashes))
     hashes, row = hashes[order], row[order]
     once = np.append(True, (np.diff(hashes) != 0) | (np.diff(row) != 0))[: len(row)]  # a word counts once for a text
@@ -102,10 +106,14 @@ def marking_words(hashes: np.ndarray, row: np.ndarray, toxic: np.ndarray, least:
     inside = toxic[row[once]]
     bad, good = np.bincount(at[inside], minlength=len(words)), np.bincount(at[~inside], minlength=len(words))
     n_bad, n_good = max(1, toxic.sum()), max(1, (~toxic).sum())
-    return words[(bad >= max(3, least * n_bad)) & (bad / n_bad >= 10 * (good + 0.5) / n_good)]
+    ratio = np.zeros(len(words))
+    for with_word, size in ((bad, n_bad), (good, n_good)):
+        for seen, total in ((with_word, bad + good), (size - with_word, n_bad + n_good - bad - good)):
+            ratio += 2 * seen * np.log(np.maximum(seen, 1) * (n_bad + n_good) / (size * np.maximum(total, 1)))
+    return words[(bad >= 3) & (ratio > evidence) & (bad / n_bad >= 10 * (good + 0.5) / n_good)]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, least: float = 0.03, rounds: int = 15, seed: int = 7) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, evidence: float = 20.0, rounds: int = 15, seed: int = 7) -> ToxicityModel:
     """Learn from ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, joined by doc_id.
 
     About ``sample`` labelled rows, drawn at random, reach the driver, or all if there are fewer. A label
@@ -128,7 +136,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, least:
     model = ToxicityModel(np.zeros(0, np.uint64), np.zeros(1))
     if 0 < toxic.sum() < len(toxic):
         kinds = (hashes, *stem_hashes(data, starts, ends))
-        model.words = np.unique(np.concatenate([marking_words(h[used & (h > 0)], row[used & (h > 0)], toxic, least) for h in kinds]))
+        model.words = np.unique(np.concatenate([marking_words(h[used & (h > 0)], row[used & (h > 0)], toxic, evidence) for h in kinds]))
     number = model.numbers(data, starts, ends, hashes)
     truth = ((number < len(model.words)) & toxic[row]).astype(float)
     _fit_chain(model, number, truth, bounds, rounds)
