@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.llm.tables import stored
+from basketflow.llm.tables import stored, with_given_ids, with_own_ids
 from basketflow.llm.words import mix, powers, slices, utf8
 
 LENGTH = 100
@@ -129,6 +129,7 @@ def repeated_spans(docs: DataFrame, block: int = 20_000, most: int = 50_000) ->
     """``doc_id``, ``start`` and ``end`` of stretches, in bytes, that strings of LENGTH bytes cover which start earlier too.
 
     Earlier is a smaller doc_id, or an earlier start in the same text; stretches of one text may overlap.
+    doc_id must be unique and not null.
     Groups are sorted in blocks of about ``block`` rows. Groups of over ``most`` rows don't fit one task:
     their strings are grouped by hash instead, which Spark sums up before it moves them.
     """
@@ -225,9 +226,10 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False, most: int =
     Earlier is a smaller doc_id, or an earlier start in the same text; matches stay within one text and
     are judged on the texts as given. Adds ``removed`` (array of start and end in bytes, apart from each
     other) and ``kept``, the remaining bytes. With ``whole_characters``, characters that a stretch covers
-    only in part stay, so that what is kept is valid text. ``most`` is that of ``repeated_spans``. A null text counts as empty. doc_id must be unique and not null; columns with the new names are replaced.
+    only in part stay, so that what is kept is valid text. ``most`` is that of ``repeated_spans``. A null text counts as empty; columns with the new names are replaced.
+    Rows that share a doc_id count as separate texts, in the order they are read; those without one come last.
     """
-    docs = docs.drop("removed", "kept")
+    docs = with_own_ids(docs.drop("removed", "kept"))
     spans = repeated_spans(docs, most=most).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     joined = docs.join(spans, "doc_id", "left")
     names = [c for c in joined.columns if c != "_spans"]
@@ -253,4 +255,4 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False, most: int =
                 kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(removed, kind), pa.array(kept, pa.binary())], schema.names)
 
-    return joined.mapInArrow(cut, schema)
+    return with_given_ids(joined.mapInArrow(cut, schema))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketflow.session import scratch_path
 
@@ -15,3 +16,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Give every row a ``doc_id`` that no other row has; the given one moves to ``_given_id``.
+
+    New ids follow the order of the given ones. Rows that share an id stay in the order in which they are
+    read, and rows without one come last. Ids that are all different and not null stay as they are; else
+    the rows are stored with their new ids, so that every later use sees the same ones.
+    """
+    rows = docs.withColumn("_given_id", F.col("doc_id"))
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return rows
+    ordered = rows.withColumn("_read", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_read").drop("_read")
+    return stored(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "rows")
+
+
+def with_given_ids(rows: DataFrame) -> DataFrame:
+    """Put the ids back that ``with_own_ids`` replaced."""
+    return rows.withColumn("doc_id", F.col("_given_id")).drop("_given_id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm import contamination, ngram_join, packing, repeated_text, toxicity
-from basketflow.llm.tables import stored
+from basketflow.llm.tables import stored, with_given_ids, with_own_ids
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,9 +20,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    first = ngram_join.near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each group of near copies, that with the smallest id; rows may share an id or have none."""
+    rows = with_own_ids(docs)
+    first = ngram_join.near_duplicate_groups(rows).where("doc_id = component_id").select("doc_id")
+    return with_given_ids(rows.join(first, "doc_id", "left_semi")).select(docs.columns)
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents of which a twentieth or more is benchmark text."""
-    found = contamination.find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(~F.col("contaminated")).select(docs.columns)
+    found = contamination.find_items(with_own_ids(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return with_given_ids(found.where(~F.col("contaminated"))).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
