@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.graph import connected_components
@@ -26,10 +26,36 @@ def with_host_and_path(df: DataFrame, url: str = "url") -> DataFrame:
     })
 
 
+def without_dots(path: Column) -> Column:
+    """The path, which begins with a slash, with its . and .. parts resolved."""
+    parts = F.slice(F.split(path, "/"), 2, 1 << 30)
+    last = F.element_at(parts, -1)
+    kept = F.aggregate(
+        parts, F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(part == ".", done).otherwise(F.concat(done, F.array(part))),
+    )
+    return F.concat(F.lit("/"), F.array_join(F.when(last.isin(".", ".."), F.concat(kept, F.array(F.lit("")))).otherwise(kept), "/"))
+
+
+def full_address(target: Column, page: Column) -> Column:
+    """``target`` as seen from the address ``page``; null if it names no other page or ``page`` is no full address."""
+    scheme, site, path = (F.regexp_extract(page, r"(?s)^([a-zA-Z][a-zA-Z0-9+.-]*:)(//[^/?#]*)([^?#]*)", k) for k in (1, 2, 3))
+    own, rest = (F.regexp_extract(target, r"(?s)^([^?#]*)(.*)$", k) for k in (1, 2))
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"(?s)^/(.*/)", 1))
+    return (
+        F.when(target.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*://"), target)
+        .when((target == "") | target.startswith("#") | target.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:") | (scheme == ""), None)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(target.startswith("?"), F.concat(scheme, site, path, target))
+        .when(target.startswith("/"), F.concat(scheme, site, without_dots(own), rest))
+        .otherwise(F.concat(scheme, site, without_dots(F.concat(folder, own)), rest))
+    )
+
+
 def redirect_edges(pages: DataFrame) -> DataFrame:
     """Edges ``source``, ``target`` from each page to the canonical or refresh address that its html names.
 
-    Only full addresses (with a scheme) count; character references for & are decoded.
+    Relative addresses are resolved against the page's own; character references for & are decoded.
     """
     html = F.col("html")
     link = F.regexp_extract(F.regexp_extract(html, LINK, 0), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
@@ -39,7 +65,8 @@ def redirect_edges(pages: DataFrame) -> DataFrame:
         pages.where(marked)
         .select(F.col("url").alias("source"), F.explode(F.array(link, refresh)).alias("target"))
         .select("source", F.replace("target", F.lit("&amp;"), F.lit("&")).alias("target"))
-        .where(F.col("target").contains("://") & F.col("source").isNotNull())
+        .select("source", full_address(F.col("target"), F.col("source")).alias("target"))
+        .where("source is not null and target is not null")
     )
 
 
