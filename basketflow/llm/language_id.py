@@ -42,13 +42,13 @@ def _power_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, inverse
 
 
-def read_pieces(model_file: str, longest: int = 6) -> PieceTable:
-    """The vocabulary's pieces of at most ``longest`` bytes, in lower case and without word marks, and all single bytes."""
+def read_pieces(model_file: str) -> PieceTable:
+    """The vocabulary's pieces, in lower case and without word marks, and all single bytes."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     texts = {model.id_to_piece(i).lstrip("▁").lower().encode() for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-    pieces = sorted({t for t in texts if 2 <= len(t) <= longest} | {bytes([b]) for b in range(256)})
+    pieces = sorted({t for t in texts if len(t) >= 2} | {bytes([b]) for b in range(256)})
     data = np.frombuffer(b"".join(pieces), np.uint8)
     ends = np.cumsum([len(p) for p in pieces])
     starts = ends - [len(p) for p in pieces]
@@ -58,7 +58,7 @@ def read_pieces(model_file: str, longest: int = 6) -> PieceTable:
         slot = h & (SLOTS - 1)
         if index[slot] < 0 or len(pieces[number]) == 1:  # of two in a slot the first stays, but single bytes always do
             keys[slot], index[slot] = h, number
-    return PieceTable(keys, index, longest, len(pieces))
+    return PieceTable(keys, index, max(map(len, pieces)), len(pieces))
 
 
 class Words:
