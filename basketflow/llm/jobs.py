@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import contamination, html_text, language_id, neighbours, ngram_join, packing, repeated_text, toxicity, url_filter, warc
+from basketflow.llm import (
+    contamination, hard_negatives, html_text, language_id, manifest, neighbours, ngram_join, packing, quality, repeated_text, toxicity, url_filter, warc,
+)
 from basketflow.session import scratch_path
 
 #: Address rules of the page filter: verdict, host, path prefix.
@@ -82,3 +84,31 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("kept") + gone).alias("n_bytes"), gone.alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still holds once half of the ids have lost their line breaks."""
+    fields, text = ["doc_id", "source", "lang", "n_chars"], F.col("text")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+    rows = table(spark, data_dir, "documents").select(
+        "doc_id", "source", manifest.row_digest(*fields, text).alias("leaf"), manifest.row_digest(*fields, changed).alias("now")
+    )
+    proven = manifest.prove_rows(rows, digest="leaf", group="source", order="doc_id")
+    folded = proven.withColumn("folded_root", manifest.fold(F.col("now"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
+
+
+def vector_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth row of ``embeddings``; every seventh row first moves on to the next of ten labels."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(table(spark, data_dir, "embeddings").withColumn("label", label))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of two thirds of the ids."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality.fit_quality(docs, table(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
