@@ -175,8 +175,8 @@ def discount_tier(ucb: Column) -> Column:
     return F.when(ucb < low, F.lit(TIERS[0])).when(ucb < high, F.lit(TIERS[1])).otherwise(F.lit(TIERS[2])).cast("int")
 
 
-def decision_replay(feedback: DataFrame, alpha: float = ALPHA, bucket: str = "month") -> DataFrame:
-    """For each valid outcome, the ucb and tier from that customer's earlier outcomes only.
+def decision_replay(feedback: DataFrame, alpha: float = ALPHA, bucket: str = "month", kept: tuple[str, ...] = ()) -> DataFrame:
+    """For each valid outcome, the ucb and tier from that customer's earlier outcomes only, and its columns ``kept``.
 
     Outcomes are ordered by (event_time, feedback_id) per customer. Prefix sums
     are computed within (customer, time bucket) windows and offset by the totals
@@ -212,7 +212,7 @@ def decision_replay(feedback: DataFrame, alpha: float = ALPHA, bucket: str = "mo
     scored = ucb_from_matrix(prior, a_entry, b_entry, alpha)
     return scored.select(
         "feedback_id", "CustomerID", F.col("_q_one").cast("bigint").alias("prior_outcomes"),
-        "ucb", discount_tier(F.col("ucb")).alias("recommended_discount"), "given_discount",
+        "ucb", discount_tier(F.col("ucb")).alias("recommended_discount"), "given_discount", *kept,
     )
 
 

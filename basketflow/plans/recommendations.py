@@ -54,16 +54,22 @@ class RecommenderModel:
         return self.spark.read.parquet(self.path(part))
 
 
-def fit_recommender(spark: SparkSession, root: str, out: str | None = None, k: int = recommend.RANK) -> RecommenderModel:
-    """Fit the rank-k SVD and write its factor tables and the popular list."""
-    model = RecommenderModel(spark, out or scratch_path(spark, "recommender"))
-    matrix = sinks.materialize(spark, interaction_matrix(spark, root), model.path("matrix"))
+def fit_factors(spark: SparkSession, clean: DataFrame, out: str, k: int = recommend.RANK) -> RecommenderModel:
+    """Fit the rank-k SVD of clean lines and write the matrix and its factor tables."""
+    model = RecommenderModel(spark, out)
+    matrix = sinks.materialize(spark, recommend.interaction_matrix(clean), model.path("matrix"))
     sigma, v, items, _ = recommend.fit_svd(spark, matrix, k)
     sinks.write_parquet(recommend.singular_values(sigma, spark), model.path("singular_values"))
     sinks.write_parquet(recommend.item_factors(spark, items, v), model.path("item_factors"))
     items.unpersist()
     item_table = model.table("item_factors")
     sinks.write_parquet(recommend.user_factors(matrix, item_table), model.path("user_factors"))
+    return model
+
+
+def fit_recommender(spark: SparkSession, root: str, out: str | None = None, k: int = recommend.RANK) -> RecommenderModel:
+    """Fit the rank-k SVD and write its factor tables and the popular list."""
+    model = fit_factors(spark, clean_lines(spark, root), out or scratch_path(spark, "recommender"), k)
     sinks.write_parquet(popular_products(spark, root), model.path("popular_items"))
     return model
 

@@ -129,3 +129,28 @@ def ingest_csv(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """``ingest`` for extracts that are headered text, given as name and path."""
     checked = {name: load_csv_extract(spark, path, name) for name, path in paths.items()}
     return reduce(DataFrame.unionByName, [canonical_lines(df, name) for name, df in checked.items()])
+
+
+# Copies of one line that are written out at a time.
+COPIES_AT_ONCE = 4096
+
+
+def merge_extracts(lines: DataFrame) -> DataFrame:
+    """One history from extracts that may overlap, told apart by ``source``.
+
+    Lines are the same if all their columns are equal, null equal to null. Each is kept as often as the extract
+    with most copies of it has it: repeats within an extract stay, lines that several extracts share do not add up.
+    """
+    copies = lines.groupBy(*LINE_COLUMNS, "source").agg(F.count("*").alias("_n")).groupBy(*LINE_COLUMNS).agg(F.max("_n").alias("_n"))
+    start = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"), F.lit(COPIES_AT_ONCE).cast("bigint")))
+    in_blocks = copies.withColumn("_start", start)
+    last = F.least(F.col("_start") + COPIES_AT_ONCE - 1, F.col("_n"))
+    return in_blocks.withColumn("_copy", F.explode(F.sequence("_start", last))).select(*LINE_COLUMNS)
+
+
+def overlap_report(lines: DataFrame, merged: DataFrame) -> DataFrame:
+    """Lines by extract, then 'merged' and the number that merging removed."""
+    counts = lines.groupBy("source").agg(F.count("*").alias("lines"))
+    total, kept = (df.agg(F.count("*").alias(name)) for df, name in ((lines, "total"), (merged, "kept")))
+    sums = total.crossJoin(kept).select(F.expr("stack(2, 'merged', kept, 'removed', total - kept) as (source, lines)"))
+    return counts.unionByName(sums)
