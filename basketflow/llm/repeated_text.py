@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.tables import stored, with_given_ids, with_own_ids
-from basketflow.llm.words import mix, powers, slices, utf8
+from basketflow.llm.words import BLOCK, mix, powers, slices, utf8
 
 LENGTH = 100
 #: Bytes that are hashed to choose the anchor, and the positions to choose from.
@@ -63,6 +63,18 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return place, first, last, seeds[place], cover
 
 
+def anchors_by_block(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """``anchors`` of every BLOCK of string starts, with the bytes that these strings run on into.
+
+    A run of strings with one anchor that crosses into the next block gives two rows with that anchor.
+    """
+    for a in range(0, len(data), BLOCK):
+        b = min(a + BLOCK + LENGTH - 1, len(data))
+        inner = offsets[np.searchsorted(offsets, a, "right") : np.searchsorted(offsets, b)] - a
+        place, first, last, seed, cover = anchors(data[a:b], np.concatenate([[0], inner, [b - a]]))
+        yield place + a, first + a, last + a, seed, cover
+
+
 def anchor_rows(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``place``, ``before`` and ``after`` (first and last start, counted back from the place), ``seed``, ``cover`` and ``copy``.
 
@@ -74,7 +86,9 @@ def anchor_rows(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 data, offsets = utf8(part.column(1))
-                place, first, last, seed, cover = anchors(data, offsets)
+                if not len(data):
+                    continue
+                place, first, last, seed, cover = map(np.concatenate, zip(*anchors_by_block(data, offsets)))
                 row = np.searchsorted(offsets, place, "right") - 1
                 doc = part.column(0).to_numpy()[row]
                 order = np.lexsort((place, doc, cover))

@@ -20,6 +20,8 @@ SPACE_SEPARATED[[0x20, *range(0x09, 0x0E)]] = False
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+#: Bytes of text that are worked on at once. The arrays made from them take up to seventy times as much memory.
+BLOCK = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -47,7 +49,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = BLOCK) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``most`` bytes of text, to bound the arrays made from them."""
     if not batch.num_rows:
         return
@@ -68,11 +70,19 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> t
     cut[offsets] = True
     starts = np.flatnonzero(inside & (~flags[:-2] | cut[:-1]))
     ends = np.flatnonzero(inside & (~flags[2:] | cut[1:])) + 1
-    power, inverse = powers(len(low) + 1)
-    sums = np.zeros(len(low) + 1, np.uint64)
-    np.cumsum((low.astype(np.uint64) + np.uint64(1)) * power[:-1], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return starts, ends, hashes, np.searchsorted(starts, offsets)
+    sums = np.zeros(len(starts), np.uint64)
+    power, inverse = powers(min(len(low), BLOCK) + 1)
+    for a in range(0, len(low), BLOCK):
+        block = low[a : a + BLOCK]
+        upto = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum((block.astype(np.uint64) + np.uint64(1)) * power[: len(block)], out=upto[1:])
+        first, last = np.searchsorted(ends, a, "right"), np.searchsorted(starts, a + len(block))
+        start, end = (np.clip(x[first:last] - a, 0, len(block)) for x in (starts, ends))
+        part = (upto[end] - upto[start]) * inverse[start]
+        if last > first and starts[first] < a:  # a word that began in an earlier block goes on
+            part[:1] *= np.uint64(pow(int(_BASE), int(a - starts[first]), 2**64))
+        sums[first:last] += part
+    return starts, ends, mix(sums), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[np.ndarray]:
