@@ -26,6 +26,11 @@ def epoch_micros(col: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _c(col))
 
 
+def utc_time(col: Column | str) -> Column:
+    """The zone-less time in UTC of an instant, whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_c(col)), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
 

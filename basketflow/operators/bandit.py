@@ -115,8 +115,8 @@ def update_bandit(feedback: DataFrame) -> DataFrame:
     return state_from_sums(outcome_sums(bandit_context(feedback)))
 
 
-def merge_state(state: DataFrame, applied: DataFrame, feedback: DataFrame):
-    """Upsert new outcomes into ``state``; returns (new_state, new_applied).
+def add_outcomes(state: DataFrame, applied: DataFrame, feedback: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert new outcomes into ``state``; returns the new state, and CustomerID and feedback_id of what was added.
 
     ``applied`` holds the feedback_ids already in the state; outcomes with such
     an id are skipped, so applying a batch twice changes nothing.
@@ -130,9 +130,13 @@ def merge_state(state: DataFrame, applied: DataFrame, feedback: DataFrame):
         (F.coalesce(F.col(f"o.{c}"), F.lit(0.0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0.0))).alias(c)
         for c in SUM_COLUMNS
     ]
-    new_state = state_from_sums(joined.select(*cols))
-    new_applied = applied.select("feedback_id").unionByName(fresh.select("feedback_id"))
-    return new_state, new_applied
+    return state_from_sums(joined.select(*cols)), fresh.select("CustomerID", "feedback_id")
+
+
+def merge_state(state: DataFrame, applied: DataFrame, feedback: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`add_outcomes` that returns all applied ids, old and new, with the new state."""
+    new_state, fresh = add_outcomes(state, applied, feedback)
+    return new_state, applied.select("feedback_id").unionByName(fresh.select("feedback_id"))
 
 
 def empty_applied(spark) -> DataFrame:
@@ -170,9 +174,9 @@ def ucb_with_state(contexts: DataFrame, state: DataFrame, key: str = "CustomerID
     return ucb_from_matrix(joined, a_entry, b_entry, alpha).drop("A", "b")
 
 
-def discount_tier(ucb: Column) -> Column:
-    low, high = TIER_THRESHOLDS
-    return F.when(ucb < low, F.lit(TIERS[0])).when(ucb < high, F.lit(TIERS[1])).otherwise(F.lit(TIERS[2])).cast("int")
+def discount_tier(ucb: Column, thresholds: tuple[float, float] = TIER_THRESHOLDS, tiers: tuple[int, int, int] = TIERS) -> Column:
+    low, high = thresholds
+    return F.when(ucb < low, F.lit(tiers[0])).when(ucb < high, F.lit(tiers[1])).otherwise(F.lit(tiers[2])).cast("int")
 
 
 def decision_replay(feedback: DataFrame, alpha: float = ALPHA, bucket: str = "month", kept: tuple[str, ...] = ()) -> DataFrame:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.functions.timefn import utc_time
 from basketflow.operators import abandonment, bandit, embeddings, features
 from basketflow.plans import lines as line_jobs
-from basketflow.plans import customers, models, recommendations
+from basketflow.plans import customers, discounts, models, recommendations
 from basketflow.session import scratch_path
 from basketflow.sources import ingest, registry, sinks, tables
-from basketflow.sources.files import VersionedFolder
+from basketflow.sources.customer_store import CustomerStore
 
 # Lines before this time form the first batch of the incremental feature job.
 FEATURE_CUT = dt.datetime(2025, 6, 1)
@@ -99,37 +101,31 @@ def publish_models(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 class FeatureStore:
-    """Customer feature table kept current by merging batches of lines.
+    """Customer features kept current by merging batches of lines.
 
-    It keeps the line history, per-customer state (sums independent of the
-    latest date) and the ids of applied batches. A merge recomputes the state of
-    only the customers the batch touches, from their full history, so sessions
-    that span batches come out as if never split.
+    It keeps every customer's lines and sums that do not depend on the latest date. A merge works out the sums of
+    only the customers its batch touches, from all their lines, so sessions that span batches come out as if never split.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.versions = VersionedFolder(spark, folder)
+        sums = (
+            "CustomerID string, invoices bigint, lines bigint, clipped_qty bigint, qty_lines bigint, cancelled bigint, "
+            "last_time timestamp_ntz, last_valid timestamp_ntz, spent decimal(38,2), incomplete bigint"
+        )
+        self.store = CustomerStore(spark, folder, tables.INVOICE_LINES_SCHEMA, sums)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
+    def merge(self, batch: DataFrame, batch_id: int | str) -> None:
         """Add a batch of lines; one that was merged before, by whichever store object, changes nothing."""
-        if str(batch_id) in {step for _, step in self.versions.versions()}:
-            return
-        previous, version = self.versions.current(), self.versions.new()
-        history_dir = f"{self.folder}/history"
-        batch.write.mode("overwrite").parquet(f"{history_dir}/batch_id={batch_id}")
-        history = self.spark.read.schema(tables.INVOICE_LINES_SCHEMA).parquet(history_dir)
-        touched = batch.where(F.col("CustomerID").isNotNull()).select("CustomerID").distinct()
-        fresh = features.customer_state(history.join(touched, "CustomerID", "left_semi"))
-        if previous:
-            kept = self.spark.read.parquet(self.versions.path(previous, "state")).join(touched, "CustomerID", "left_anti")
-            fresh = kept.unionByName(fresh.select(*kept.columns))
-        sinks.write_parquet(fresh, self.versions.path(version, "state"))
-        self.versions.finish(version, str(batch_id))
+        self.store.merge(batch.where(F.col("CustomerID").isNotNull()).select(*tables.LINE_COLUMNS), self._add_lines, str(batch_id))
+
+    @staticmethod
+    def _add_lines(state: DataFrame, known: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        touched = batch.select("CustomerID").distinct()
+        fresh = features.customer_state(known.join(touched, "CustomerID", "left_semi").unionByName(batch))
+        return state.join(touched, "CustomerID", "left_anti").unionByName(fresh.select(*state.columns)), batch
 
     def features(self) -> DataFrame:
-        return features.features_from_state(self.spark.read.parquet(self.versions.path(self.versions.current(), "state")))
+        return features.features_from_state(self.store.state())
 
 
 def incremental_user_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -142,3 +138,35 @@ def incremental_user_features(spark: SparkSession, root: str, out: str | None =
     store.merge(second, 2)
     store.merge(second, 2)
     return store.features()
+
+
+# ---------------------------------------------------------------- recurring discount run
+def refresh_discounts(spark: SparkSession, folder: str, lines: DataFrame, feedback: DataFrame, batch_id: str) -> None:
+    """One recurring run: reopen the stored features and bandit state and merge a batch into both.
+
+    It knows of earlier runs only what they stored. A run that is repeated, or that goes on after one that stopped between
+    the two merges, adds only what is missing.
+    """
+    FeatureStore(spark, f"{folder}/features").merge(lines, batch_id)
+    discounts.BanditStateStore(spark, f"{folder}/bandit").merge(feedback, batch_id)
+
+
+def stored_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's discount from the stored tables alone."""
+    return discounts.BanditStateStore(spark, f"{folder}/bandit").discounts(FeatureStore(spark, f"{folder}/features").features())
+
+
+def refresh_stored_discounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each quarter's lines and outcomes merged by a run of its own, then every customer's discount.
+
+    Lines without a date belong to the first quarter. The second quarter's run is done twice, as after a failure.
+    """
+    folder = out or scratch_path(spark, "stored_discounts")
+    lines, feedback = tables.invoice_lines(spark, root), tables.discount_feedback(spark, root)
+    parts = [(lines, F.trunc("InvoiceDate", "quarter")), (feedback, F.trunc(utc_time("event_time"), "quarter"))]
+    found = reduce(DataFrame.union, [df.select(quarter.alias("quarter")) for df, quarter in parts]).where("quarter is not null").distinct()
+    quarters = sorted(r[0] for r in found.collect())  # one value for each quarter of the history
+    for at in [*quarters[:2], *quarters[1:]]:
+        batch = [df.where(F.coalesce(quarter, F.lit(quarters[0])) == F.lit(at)) for df, quarter in parts]
+        refresh_discounts(spark, folder, *batch, batch_id=f"{at:%Y-%m}")
+    return stored_discounts(spark, folder)
