@@ -25,6 +25,13 @@ def words_of(text: str) -> Column:
     return F.array_remove(F.split(low, BETWEEN_WORDS), "")
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, with as many underscores before it as no column of ``df`` has."""
+    while name.lower() in map(str.lower, df.columns):
+        name = f"_{name}"
+    return name
+
+
 def item_windows(items: DataFrame, size: int) -> DataFrame:
     """``window`` (an array of ``size`` words, or all of a shorter item's) and ``items``, the ids that have it."""
     n = F.size("words")
@@ -67,13 +74,14 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 13, share: tuple[i
         .groupBy("doc_id").agg(F.collect_list(F.struct(start.alias("start"), "window", "items")).alias("found")),
         "found",
     )
-    exact = F.filter("found", lambda x: F.slice("words", x["start"] + 1, F.size(x["window"])) == x["window"])
-    covered = F.flatten(F.transform("hits", lambda x: F.sequence(x["start"], x["start"] + F.size(x["window"]) - 1)))
-    names = F.transform(F.flatten(F.transform("hits", lambda x: x["items"])), lambda x: x.cast("string"))
+    places, text, hits = (free_name(name, kept) for name in ("found", "words", "hits"))
+    exact = F.filter(places, lambda x: F.slice(text, x["start"] + 1, F.size(x["window"])) == x["window"])
+    covered = F.flatten(F.transform(hits, lambda x: F.sequence(x["start"], x["start"] + F.size(x["window"]) - 1)))
+    names = F.transform(F.flatten(F.transform(hits, lambda x: x["items"])), lambda x: x.cast("string"))
     nothing = F.array().cast("array<string>")
     return (
-        kept.join(found, "doc_id", "left").withColumn("words", words_of("text"))
-        .withColumns({"n_words": F.size("words").cast("bigint"), "hits": exact}).drop("words", "found")
+        kept.join(found.withColumnRenamed("found", places), "doc_id", "left").withColumn(text, words_of("text"))
+        .withColumns({"n_words": F.size(text).cast("bigint"), hits: exact}).drop(text, places)
         .withColumns({
             "n_hit": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("bigint"),
             "items": F.coalesce(F.array_sort(F.array_distinct(names)), nothing),
@@ -81,5 +89,5 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 13, share: tuple[i
         .withColumns({
             "n_items": F.size("items").cast("bigint"),
             "contaminated": (F.col("n_hit") > 0) & (F.col("n_hit") * whole >= F.col("n_words") * part),
-        }).drop("hits")
+        }).drop(hits)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketflow.llm import (
     contamination, hard_negatives, html_text, language_id, manifest, neighbours, ngram_join, packing, quality, repeated_text, toxicity, url_filter, warc,
 )
+from basketflow.llm.tables import with_given_ids, with_own_ids
 from basketflow.session import scratch_path
 
 #: Address rules of the page filter: verdict, host, path prefix.
@@ -72,7 +73,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands in ``benchmark``, and which items."""
-    found = contamination.find_items(table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "benchmark"))
+    docs = with_own_ids(table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = with_given_ids(contamination.find_items(docs, table(spark, data_dir, "benchmark")))
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
 
 

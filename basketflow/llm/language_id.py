@@ -19,18 +19,41 @@ from basketflow.llm.words import LOWER, SPACE_SEPARATED, mix, powers, slices, ut
 
 UNDECIDED = "und"
 SLOTS = 1 << 20
+GROUPS = 1 << 16
 
 
 @dataclass
 class PieceTable:
-    """Vocabulary pieces by hash: ``index[hash & (SLOTS - 1)]`` is a piece's number if ``keys`` agrees, else it is unknown."""
+    """Vocabulary pieces by hash: at a hash's slot, ``index`` is a piece's number if ``keys`` agrees, else it is unknown.
+
+    The first bits of a hash choose a factor that leads to its slot, so chosen that no two pieces share one.
+    """
 
     keys: np.ndarray
     index: np.ndarray
+    factors: np.ndarray
     longest: int
     count: int
 
 
+def _slots(hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return ((hashes * factors) >> np.uint64(20)).astype(np.int64) & (SLOTS - 1)
+
+
+def _place_pieces(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, numbers and factors of a table in which every hash has a slot of its own."""
+    keys, index, factors = np.zeros(SLOTS, np.uint64), np.full(SLOTS, -1, np.int32), np.ones(GROUPS, np.uint64)
+    group = (hashes >> np.uint64(48)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    members = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
+    for own in sorted(members, key=len, reverse=True):
+        factor = np.uint64(1)
+        while len(set(slots := _slots(hashes[own], factor).tolist())) < len(own) or (index[slots] >= 0).any():
+            factor += np.uint64(2)
+        factors[group[own[0]]], keys[slots], index[slots] = factor, hashes[own], own
+    return keys, index, factors
+
+
 def _span_hashes(power_sums: np.ndarray, inverse: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return mix((power_sums[end] - power_sums[start]) * inverse[start])
 
@@ -53,12 +76,7 @@ def read_pieces(model_file: str) -> PieceTable:
     ends = np.cumsum([len(p) for p in pieces])
     starts = ends - [len(p) for p in pieces]
     hashes = _span_hashes(*_power_sums(data), starts, ends)
-    keys, index = np.zeros(SLOTS, np.uint64), np.full(SLOTS, -1, np.int32)
-    for number, h in enumerate(hashes.tolist()):
-        slot = h & (SLOTS - 1)
-        if index[slot] < 0 or len(pieces[number]) == 1:  # of two in a slot the first stays, but single bytes always do
-            keys[slot], index[slot] = h, number
-    return PieceTable(keys, index, max(map(len, pieces)), len(pieces))
+    return PieceTable(*_place_pieces(hashes), max(map(len, pieces)), len(pieces))
 
 
 class Words:
@@ -85,7 +103,7 @@ class Words:
             row = []
             for size in range(1, min(table.longest, end) + 1):
                 h = _span_hashes(sums, inverse, here - size, here)
-                slot = (h & np.uint64(SLOTS - 1)).astype(np.int64)
+                slot = _slots(h, table.factors[(h >> np.uint64(48)).astype(np.int64)])
                 row.append(np.where(table.keys[slot] == h, table.index[slot], -1))
             self.pieces.append(row)
 
@@ -138,7 +156,7 @@ class LanguageModel:
     """Piece chances and prior log-chance of each language."""
 
     languages: list[str]
-    table: PieceTable
+    table: PieceTable | None
     chances: np.ndarray
     prior: np.ndarray
 
@@ -157,13 +175,14 @@ def fit_languages(labelled: DataFrame, vocabulary: str | None = None, sample: in
     """Learn from ``text`` and ``lang``; rows with either null are left out.
 
     Each language gives about ``sample`` / number of languages rows, drawn at random, or all that it has;
-    only those reach the driver. Piece chances come from ``rounds`` of expectation maximisation.
+    only those reach the driver. Piece chances come from ``rounds`` of expectation maximisation. Without any such
+    row the model knows no language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     rows = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(rows)
     if not languages:
-        raise ValueError("no text has a language to learn from")
+        return LanguageModel([], None, np.zeros((1, 0)), np.zeros(0))
     share = {k: min(1.0, sample / len(rows) / n) for k, n in rows.items()}
     known = labelled.sampleBy("lang", share, seed).toPandas()
     if known.empty:
@@ -188,10 +207,12 @@ def fit_languages(labelled: DataFrame, vocabulary: str | None = None, sample: in
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its chance, to every row, from the whole ``text`` alone.
 
-    A text that is null or has no letter is ``und`` with score 0. Columns of ``docs`` with the same names
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language. Columns of ``docs`` with the same names
     as the results are replaced; rows are otherwise kept as they are, repeated ones too.
     """
     kept = docs.drop("lang_pred", "score")
+    if not model.languages:
+        return kept.withColumns({"lang_pred": F.lit(UNDECIDED), "score": F.lit(0.0)})
     fields = [*kept.schema.fields]
     schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
 

@@ -110,13 +110,17 @@ def fit_router(vectors: np.ndarray, parts: int, neighbours: int = 10, hidden: in
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` as doubles, without null, zero or non-finite vectors.
 
-    Vectors take part only if they have the commonest number of components, the larger one if two tie.
+    Vectors take part only if they have the commonest number of components, the larger one if two tie. Of rows
+    that share an id, the one with the smallest vector counts.
     """
     doubles = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null and embedding is not null")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = doubles.where(finite & F.exists("embedding", lambda x: x != 0))
     size = sound.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
-    return sound.where(F.size("embedding") == (size[0] if size else 0))
+    rows = sound.where(F.size("embedding") == (size[0] if size else 0))
+    if rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return rows
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def nearest(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +165,7 @@ def nearest_neighbours(
     Returns query_id, rank from 1, vec_id and score (the distance). ``vectors`` has vec_id and embedding;
     null, zero and non-finite vectors take no part, and a table without others gives no rows. The router
     learns from about ``sample`` random rows; all rows are filed and searched. A query whose ``probes``
-    parts hold fewer than k others is searched in all parts. Rows that share an id aren't neighbours.
+    parts hold fewer than k others is searched in all parts. Rows that share an id count as one.
     """
     usable = usable_vectors(vectors)
     rows = usable.count()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from array import array
 from collections import Counter
@@ -22,6 +23,8 @@ from basketflow.llm.tables import stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = "<|endoftext|>"
 END_ID = 50256
+#: White space of this length is beyond the fast encoder's pattern matcher.
+LONG_BLANK = re.compile(r"\s{200000}")
 
 
 class PartIds(dict):
@@ -38,6 +41,14 @@ class PartIds(dict):
         return ids
 
 
+def slow_encoder(ranks_file: str) -> Callable[[str], list[int]]:
+    """The same vocabulary in its JSON form, whose encoder takes any text."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(f"{os.path.splitext(ranks_file)[0]}.json")
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def byte_bpe_encoder(ranks_file: str, cached: int = 1_000_000) -> Callable[[str], np.ndarray]:
     """A function from text to its ids (uint32) under the rank file's byte-level vocabulary.
 
@@ -53,6 +64,8 @@ def byte_bpe_encoder(ranks_file: str, cached: int = 1_000_000) -> Callable[[str]
     known = PartIds(encoding.encode_ordinary, cached)
 
     def encode(text: str) -> np.ndarray:
+        if len(text) >= 200_000 and LONG_BLANK.search(text):
+            return np.array(slow_encoder(ranks_file)(text), np.uint32)
         first, *rest = text.split(" ")
         parts = list(map(known.__getitem__, rest))
         if None in parts or first[-1:].isspace() or END in text:

@@ -149,7 +149,9 @@ class WarcReader(DataSourceReader):
             return [Archive(f"{root}/{n}") for n in names]
         return [Archive(f) for f in sorted(files) if f.endswith((".warc", ".warc.gz"))]
 
-    def read(self, partition: Archive):
+    def read(self, partition: Archive | None):
+        if partition is None:  # a folder without archives
+            return
         fs, _ = pafs.FileSystem.from_uri(self.path)
         wanted = lambda head: all(head.get(name) in values for name, values in self.tests)
         schema = pa.schema([(c, pa.binary() if c == "payload" else pa.string()) for c in self.columns])
