@@ -18,8 +18,6 @@ from basketflow.operators.sessions import (
 )
 
 INACTIVE_DAYS = 60
-# Into how many parts a customer's times are dealt when they take on what holds for the whole customer.
-CUSTOMER_PARTS = 32
 
 LABEL_COLUMNS = ["SessionID", "IsCancelled", "Completed", "Abandoned"]
 
@@ -53,13 +51,11 @@ def labelled_times(lines: DataFrame, gap_minutes: int = GAP_MINUTES, min_items:
     checkpoint_root(lines.sparkSession)
     times = session_times(lines, gap_minutes).select("CustomerID", "InvoiceDate", "SessionID").checkpoint()
     summary = session_summary_from_times(lines, times, min_items).select("CustomerID", "SessionID", "Completed")
-    # One account may have a large share of all times, so each inactive customer is repeated for every part of its times.
-    parts = F.explode(F.sequence(F.lit(0), F.lit(CUSTOMER_PARTS - 1)))
-    inactive = inactive_customers(lines, inactive_days).select("CustomerID", parts.alias("_part"), F.lit(True).alias("_inactive"))
+    # One row for each time of a customer, so even the largest account has few; adaptive execution splits it if need be.
+    inactive = inactive_customers(lines, inactive_days).select("CustomerID", F.lit(True).alias("_inactive"))
     return (
         times.join(summary, ["CustomerID", "SessionID"], "left")
-        .withColumn("_part", F.pmod(F.hash("InvoiceDate"), F.lit(CUSTOMER_PARTS)))
-        .join(inactive, ["CustomerID", "_part"], "left")
+        .join(inactive, "CustomerID", "left")
         .select(
             "CustomerID", "InvoiceDate", "SessionID",
             F.coalesce("Completed", F.lit(False)).alias("Completed"),

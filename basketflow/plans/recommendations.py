@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import catalog, quality, recommend, requests
 from basketflow.session import scratch_path
-from basketflow.sources import sinks, tables
+from basketflow.sources import registry, sinks, tables
 
 
 def clean_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -41,14 +41,18 @@ def item_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 class RecommenderModel:
-    """Fitted factors written as tables: singular values, item and user factors, popular list."""
+    """Fitted factors written as tables: singular values, item and user factors, popular list.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With a ``version``, ``folder`` is a registry and the tables are those published there as that version.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, version: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.version = version
 
     def path(self, part: str) -> str:
-        return os.path.join(self.folder, part)
+        return registry.artefact_path(self.folder, part, self.version) if self.version else os.path.join(self.folder, part)
 
     def table(self, part: str) -> DataFrame:
         return self.spark.read.parquet(self.path(part))
@@ -79,9 +83,13 @@ def train_recommender(spark: SparkSession, root: str, out: str | None = None) ->
     return fit_recommender(spark, root, out).table("singular_values")
 
 
-def recommend_with_model(spark: SparkSession, root: str, model: RecommenderModel, n: int = recommend.TOP_N) -> DataFrame:
+def recommend_with_model(
+    spark: SparkSession, root: str, model: RecommenderModel, n: int = recommend.TOP_N, users: DataFrame | None = None,
+) -> DataFrame:
+    """The ``n`` best products of every known customer, or only of those in ``users`` (CustomerID)."""
+    factors = model.table("user_factors")
     return recommend.recommend(
-        spark, model.table("user_factors"), model.table("item_factors"), descriptions(spark, root), n
+        spark, factors if users is None else factors.join(users, "CustomerID", "left_semi"), model.table("item_factors"), descriptions(spark, root), n
     )
 
 

@@ -79,7 +79,7 @@ def train_and_publish(spark: SparkSession, root: str, registry_root: str) -> str
         "popular_items": recommender.table("popular_items"),
         "bandit_state": state,
     }
-    savers = {"classifier": trained.model.save, "classifier_metrics": trained.metrics.write.parquet}
+    savers = {"classifier": trained.model.save, "classifier_metrics": trained.metrics.write.parquet, "user_features": feats.write.parquet}
     return registry.publish(spark, registry_root, artefacts, savers)
 
 
