@@ -49,7 +49,7 @@ def slow_encoder(ranks_file: str) -> Callable[[str], list[int]]:
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def byte_bpe_encoder(ranks_file: str, cached: int = 1_000_000) -> Callable[[str], np.ndarray]:
+def byte_bpe_encoder(ranks_file: str, cached: int = 300_000) -> Callable[[str], np.ndarray]:
     """A function from text to its ids (uint32) under the rank file's byte-level vocabulary.
 
     A single blank between two other characters always begins a new piece of the split, so a text may be
