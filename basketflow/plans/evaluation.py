@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.operators import bandit, classifier, evaluation, quality, recommend
+from basketflow.operators import bandit, classifier, evaluation, quality, recommend, response
 from basketflow.plans import discounts, recommendations
 from basketflow.session import scratch_path
 from basketflow.sources import sinks, tables
@@ -17,6 +17,8 @@ from basketflow.sources import sinks, tables
 LEARN_AT, FORECAST_AT = dt.datetime(2025, 6, 1), dt.datetime(2025, 9, 1)
 # Lines before this time train the recommender that later lines test.
 TRAIN_UNTIL = dt.datetime(2025, 6, 1)
+# Outcomes before this instant teach how discounts work.
+RESPONSE_UNTIL = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 
 
 def forecast_inactivity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -75,6 +77,21 @@ def evaluate_discount_policy(spark: SparkSession, root: str) -> DataFrame:
     return evaluation.discount_policies(tables.discount_feedback(spark, root))
 
 
+def predict_discount_response(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each later outcome with the forecast chances of a purchase at 0, 5 and 10 percent off.
+
+    The model learns from outcomes before RESPONSE_UNTIL and is saved under ``out/response``.
+    """
+    outcomes = response.offered_outcomes(tables.discount_feedback(spark, root))
+    earlier = F.col("event_time") < F.lit(RESPONSE_UNTIL)
+    known = outcomes.where(earlier)
+    model = None if known.isEmpty() else response.fit_response(known)
+    if model:
+        model.save(os.path.join(out or scratch_path(spark, "discount_response"), "response"))
+    chances = [f"probability_{tier}" for tier in bandit.TIERS]
+    return response.predict_response(model, outcomes.where(~earlier)).select("feedback_id", "CustomerID", "given_discount", "purchased", *chances)
+
+
 # ---------------------------------------------------------------- SQL statements
 EVALUATE_DISCOUNT_POLICY_SQL = f"""
 WITH replay AS ({discounts.BANDIT_DECISION_REPLAY_SQL}),

@@ -135,6 +135,20 @@ def ingest_csv(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 COPIES_AT_ONCE = 4096
 
 
+def repeated(lines: DataFrame, copies: str) -> DataFrame:
+    """Every line as often as its column ``copies`` says."""
+    start = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(copies), F.lit(COPIES_AT_ONCE).cast("bigint")))
+    last = F.least(F.col("_start") + COPIES_AT_ONCE - 1, F.col(copies))
+    return lines.withColumn("_start", start).withColumn("_copy", F.explode(F.sequence("_start", last))).select(*LINE_COLUMNS)
+
+
+def missing_copies(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """Copies of the batch's lines that the history lacks to have as many as the batch."""
+    both = batch.select(*LINE_COLUMNS, F.lit(1).alias("_new")).unionAll(history.select(*LINE_COLUMNS, F.lit(-1).alias("_new")))
+    more = both.groupBy(*LINE_COLUMNS).agg(F.sum("_new").alias("_n"))
+    return repeated(more.where("_n > 0"), "_n")
+
+
 def merge_extracts(lines: DataFrame) -> DataFrame:
     """One history from extracts that may overlap, told apart by ``source``.
 
@@ -142,10 +156,7 @@ def merge_extracts(lines: DataFrame) -> DataFrame:
     with most copies of it has it: repeats within an extract stay, lines that several extracts share do not add up.
     """
     copies = lines.groupBy(*LINE_COLUMNS, "source").agg(F.count("*").alias("_n")).groupBy(*LINE_COLUMNS).agg(F.max("_n").alias("_n"))
-    start = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"), F.lit(COPIES_AT_ONCE).cast("bigint")))
-    in_blocks = copies.withColumn("_start", start)
-    last = F.least(F.col("_start") + COPIES_AT_ONCE - 1, F.col("_n"))
-    return in_blocks.withColumn("_copy", F.explode(F.sequence("_start", last))).select(*LINE_COLUMNS)
+    return repeated(copies, "_n")
 
 
 def overlap_report(lines: DataFrame, merged: DataFrame) -> DataFrame:
