@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm import (
-    contamination, hard_negatives, html_text, language_id, manifest, neighbours, ngram_join, packing, quality, repeated_text, toxicity, url_filter, warc,
+    archive_check, contamination, hard_negatives, html_text, language_id, manifest, neighbours, ngram_join, packing, quality, repeated_text, toxicity, url_filter, warc,
 )
 from basketflow.llm.tables import with_given_ids, with_own_ids
 from basketflow.session import scratch_path
@@ -114,3 +114,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = quality.fit_quality(docs, table(spark, data_dir, "labels").where(~held_out))
     return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def archive_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the foreign archives in ``web_archives``, with what is wrong with it."""
+    return archive_check.check_archives(table(spark, data_dir, "web_archives"))
