@@ -179,41 +179,45 @@ def discount_tier(ucb: Column, thresholds: tuple[float, float] = TIER_THRESHOLDS
     return F.when(ucb < low, F.lit(tiers[0])).when(ucb < high, F.lit(tiers[1])).otherwise(F.lit(tiers[2])).cast("int")
 
 
-def decision_replay(feedback: DataFrame, alpha: float = ALPHA, bucket: str = "month", kept: tuple[str, ...] = ()) -> DataFrame:
-    """For each valid outcome, the ucb and tier from that customer's earlier outcomes only, and its columns ``kept``.
+def with_earlier_outcomes(rows: DataFrame, *order: str, bucket: str = "month") -> DataFrame:
+    """Add the sums of :func:`outcome_sums` over the customer's rows before each, in ``order``, as ``_q<name>``.
 
-    Outcomes are ordered by (event_time, feedback_id) per customer. Prefix sums
+    ``order`` starts with a timestamp. Rows without a context (x1..x5 null) add nothing. Prefix sums
     are computed within (customer, time bucket) windows and offset by the totals
     of earlier buckets, so a customer with many outcomes is split across tasks.
     """
-    ctx = valid_outcomes(feedback).select(
-        "feedback_id", "CustomerID", "purchased", "given_discount", "event_time",
-        *context_columns(*(F.col(c) for c in CONTEXT_FEATURES)),
-    ).withColumn("_bucket", F.date_trunc(bucket, F.col("event_time")))
-    terms = _outer_terms()
-    ctx = ctx.withColumns({k: v for k, v in terms.items()}).withColumn("_one", F.lit(1))
+    ctx = rows.withColumn("_bucket", F.date_trunc(bucket, F.col(order[0])))
+    ctx = ctx.withColumns(_outer_terms()).withColumn("_one", F.col(X[0]).isNotNull().cast("int"))
     vals = ["_one", *SUM_COLUMNS]
-    within = Window.partitionBy("CustomerID", "_bucket").orderBy("event_time", "feedback_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    within = Window.partitionBy("CustomerID", "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ctx = ctx.withColumns({f"_p{c}": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in vals})
-    totals = ctx.groupBy("CustomerID", "_bucket").agg(*[F.sum(c).alias(f"_t{c}") for c in vals])
+    totals = ctx.groupBy("CustomerID", "_bucket").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(f"_t{c}") for c in vals])
     earlier = Window.partitionBy("CustomerID").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "CustomerID", "_bucket", *[F.coalesce(F.sum(f"_t{c}").over(earlier), F.lit(0)).alias(f"_o{c}") for c in vals]
     )
-    prior = ctx.join(offsets, ["CustomerID", "_bucket"]).withColumns(
-        {f"_q{c}": F.col(f"_p{c}") + F.col(f"_o{c}") for c in vals}
-    )
+    return ctx.join(offsets, ["CustomerID", "_bucket"]).withColumns({f"_q{c}": F.col(f"_p{c}") + F.col(f"_o{c}") for c in vals})
 
+
+def ucb_from_earlier(rows: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Score the context of each row with the sums that :func:`with_earlier_outcomes` added."""
     def a_entry(i, j):
         s = F.col(f"_qs{max(i, j)}{min(i, j)}")
         return s + F.lit(1.0) if i == j else s
 
-    def b_entry(i):
-        return F.col(f"_qr{i}")
+    return ucb_from_matrix(rows, a_entry, lambda i: F.col(f"_qr{i}"), alpha)
 
-    scored = ucb_from_matrix(prior, a_entry, b_entry, alpha)
+
+def decision_replay(feedback: DataFrame, alpha: float = ALPHA, bucket: str = "month", kept: tuple[str, ...] = ()) -> DataFrame:
+    """For each valid outcome, the ucb and tier from that customer's earlier outcomes only, and its columns ``kept``.
+
+    Outcomes are ordered by (event_time, feedback_id) per customer.
+    """
+    ctx = valid_outcomes(feedback).select(
+        "feedback_id", "CustomerID", "purchased", "given_discount", "event_time",
+        *context_columns(*(F.col(c) for c in CONTEXT_FEATURES)),
+    )
+    scored = ucb_from_earlier(with_earlier_outcomes(ctx, "event_time", "feedback_id", bucket=bucket), alpha)
     return scored.select(
         "feedback_id", "CustomerID", F.col("_q_one").cast("bigint").alias("prior_outcomes"),
         "ucb", discount_tier(F.col("ucb")).alias("recommended_discount"), "given_discount", *kept,
