@@ -80,7 +80,8 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 13, share: tuple[i
     names = F.transform(F.flatten(F.transform(hits, lambda x: x["items"])), lambda x: x.cast("string"))
     nothing = F.array().cast("array<string>")
     return (
-        kept.join(found.withColumnRenamed("found", places), "doc_id", "left").withColumn(text, words_of("text"))
+        # What was found repeats the items' words, so its compressed size says little about its size in memory: never broadcast it.
+        kept.join(found.withColumnRenamed("found", places).hint("merge"), "doc_id", "left").withColumn(text, words_of("text"))
         .withColumns({"n_words": F.size(text).cast("bigint"), hits: exact}).drop(text, places)
         .withColumns({
             "n_hit": F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("bigint"),
