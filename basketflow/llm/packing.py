@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.tables import stored
+from basketflow.llm.words import slices
 
 #: How the public byte-level vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -128,7 +130,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, end_id: int, size: int, with_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen, task = byte_bpe_encoder(ranks_file), Counter(), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             rows: list[list] = [[] for _ in names]
             for doc, text in zip(batch.column(0).to_pylist(), pc.fill_null(batch.column(1), "")):
                 ids = np.append(encode(text.as_py()), np.uint32(end_id)).astype("<u4", copy=False)
@@ -165,18 +167,17 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, end_id: int =
     first = counts.select("length", "task", (so_far - F.col("pieces")).alias("first"))
     ranked = pieces.join(first, ["length", "task"]).withColumn("rank", F.col("first") + F.col("nth"))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("length", "rank"))
-            sequence, offset = np.zeros((2, len(length)), np.int64)
-            for size_ in np.unique(length):
-                own = length == size_
-                table = places[int(size_)]
-                slot = table[np.searchsorted(table[:, 0], rank[own], "right") - 1]
-                sequence[own], offset[own] = slot[:, 1] + rank[own] - slot[:, 0], slot[:, 2]
-            kept = [c for c in batch.schema.names if c not in ("task", "nth", "first", "rank")]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(sequence), pa.array(offset)], [*kept, "sequence_id", "offset"])
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        sequence, offset = np.zeros((2, len(length)), np.int64)
+        for size_ in np.unique(length):
+            own = length == size_
+            table = places[int(size_)]
+            slot = table[np.searchsorted(table[:, 0], rank[own], "right") - 1]
+            sequence[own], offset[own] = slot[:, 1] + rank[own] - slot[:, 0], slot[:, 2]
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
-    schema = ", ".join(f"{n} {'array<int>' if n == 'ids' else 'bigint'}" for n in names)
-    return ranked.select(*names, "rank").mapInArrow(place, schema + ", sequence_id bigint, offset bigint")
+    # Only lengths and ranks go to Python; the ids stay where they are.
+    placed = F.pandas_udf(place, "sequence_id bigint, offset bigint")("length", "rank")
+    return ranked.select(*names, placed.alias("_place")).select(*names, "_place.*")
