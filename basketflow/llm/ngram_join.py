@@ -8,7 +8,7 @@ from the sizes: sets of a and b n-grams with Jaccard similarity t share at least
   linked row must touch: all but t times its size, plus one;
 * pairs are discarded at once if their sizes, and how far into its row each has the shared column, leave
   fewer columns than the bound;
-* what is left is multiplied over all columns, which gives the exact overlap.
+* what is left is multiplied over all columns, block by block; the counts add up to the exact overlap.
 
 Rows with equal sets are one row of the matrix. Within a column, rows are first multiplied with the
 one that has it earliest, the likely original of a group of copies; pairs that are linked already through others need no product of their own.
@@ -20,16 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.graph import connected_components
-from basketflow.llm.tables import stored
+from basketflow.llm.tables import busy_keys, in_all_parts, in_one_part, stored
 from basketflow.llm.words import SPACE_SEPARATED, mix, shingle_sets, slices, utf8, word_hashes
 
 #: Counters for column frequencies: 2**COUNTER_BITS of them, whatever the input.
 COUNTER_BITS = 22
 BLOCKS = 64
+#: Columns that a block of a row has on average, at most.
+ROW_BLOCK = 4096
 
 
 def row_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -91,28 +93,43 @@ def first_blocks(docs: DataFrame, words: int, share: tuple[int, int], levels: np
 
 
 def linked(pairs: DataFrame, docs: DataFrame, words: int, share: tuple[int, int]) -> DataFrame:
-    """Those ``pairs`` (a, b) of documents whose whole rows overlap enough."""
+    """Those ``pairs`` (a, b, sizes, bits) of documents whose whole rows overlap enough.
+
+    Both rows are cut into 2**bits blocks of columns, by the upper bits of the columns' hashes. Each pair of
+    blocks is multiplied alone, and the counts of a pair are added up, so long texts never meet whole. A document
+    with very many pairs is copied to several tasks.
+    """
     part, whole = share
 
     def whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, sets in row_sets(batch, words):
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "row"])
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                at = np.searchsorted(x, y)
-                overlap = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-                kept.append(whole * overlap >= part * (len(x) + len(y) - overlap))
-            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
-
-    asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "asked")
-    rows = stored(docs.select("doc_id", "text").join(asked, "doc_id").mapInArrow(whole_rows, "node bigint, row binary"), "rows")
-    a, b = (rows.select(F.col("node").alias(c), F.col("row").alias(f"row_{c}")) for c in "ab")
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "row_a", "row_b").mapInArrow(multiply, "a bigint, b bigint")
+                found = []
+                for node, bits, s in zip(rows.column(0).to_pylist(), rows.column(2).to_pylist(), sets):
+                    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - max(bits, 1))
+                    found += [(node, bits, k, x) for k, x in enumerate(np.split(s.view(np.int64), np.searchsorted(s, edges))) if len(x)]
+                if found:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x, t) for x, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())))],
+                        ["node", "bits", "block", "columns"],
+                    )
+
+    asked = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"), "bits").distinct(), "asked")
+    rows = stored(
+        docs.select("doc_id", "text").join(asked, "doc_id").select("doc_id", "text", "bits").mapInArrow(whole_rows, "node bigint, bits int, block int, columns array<bigint>"),
+        "rows",
+    )
+    product = pairs
+    busy = {end: busy_keys(pairs, end) for end in "ab"}
+    for end in "ab":
+        product = in_one_part(product, end, busy[end], f"part_{end}")
+    a, b = (
+        in_all_parts(rows.withColumnRenamed("node", end), end, busy[end], f"part_{end}").withColumnRenamed("columns", f"columns_{end}") for end in "ab"
+    )
+    product = product.join(b, ["b", "bits", "part_b"]).join(a, ["a", "bits", "block", "part_a"])
+    counts = product.select("a", "b", "sizes", F.size(F.array_intersect("columns_a", "columns_b")).alias("shared"))
+    overlap = counts.groupBy("a", "b", "sizes").agg(F.sum("shared").alias("overlap"))
+    return overlap.where(F.col("overlap") * (part + whole) >= F.col("sizes") * part).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, share: tuple[int, int] = (4, 5)) -> DataFrame:
@@ -128,20 +145,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, share: tuple[int, int
     distinct = blocks.where("sign is not null").groupBy("sign").agg(
         F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("columns").alias("columns"), F.count("*").alias("copies")
     )
-    column = Window.partitionBy("column")
-    touched = stored(
-        distinct.select("node", "size", F.posexplode("columns").alias("at", "column"))
-        .withColumns({"rows": F.count("*").over(column), "hub": F.min(F.struct("at", "node", "size")).over(column)})
-        .where("rows > 1").drop("rows"),
-        "columns",
-    )
+    cells = distinct.select("node", "size", F.posexplode("columns").alias("at", "column"))
+    hubs = cells.groupBy("column").agg(F.count("*").alias("rows"), F.min(F.struct("at", "node", "size")).alias("hub")).where("rows > 1").drop("rows")
+    touched = stored(cells.join(hubs, "column"), "columns")
 
     def may_link(x: str, y: str) -> Column:
         """True unless the sizes, or the columns before this one, keep the overlap below the bound."""
         left = F.least(*(F.col(f"{r}.size") - F.col(f"{r}.at") for r in (x, y)))
         return left * (part + whole) >= (F.col(f"{x}.size") + F.col(f"{y}.size")) * part
 
-    pair = lambda x, y: F.struct(F.least(f"{x}.node", f"{y}.node").alias("a"), F.greatest(f"{x}.node", f"{y}.node").alias("b"))
+    def pair(x: str, y: str) -> Column:
+        """The two nodes, the sum of their sizes, and the bits that number the blocks their rows are cut into."""
+        bits = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(f"{x}.size", f"{y}.size") / ROW_BLOCK))).cast("int")
+        return F.struct(
+            F.least(f"{x}.node", f"{y}.node").alias("a"), F.greatest(f"{x}.node", f"{y}.node").alias("b"),
+            (F.col(f"{x}.size") + F.col(f"{y}.size")).alias("sizes"), bits.alias("bits"),
+        )
+
     row = F.struct("node", "size", "at").alias("row")
     first = stored(
         touched.select("hub", row).where((F.col("row.node") != F.col("hub.node")) & may_link("row", "hub")).select(pair("row", "hub").alias("p")).distinct().select("p.*"),
@@ -151,7 +171,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, share: tuple[int, int
     groups = connected_components(links, "a", "b")
     # Pairs of one column that no chain of links joins so far.
     named = touched.drop("hub").join(groups, "node", "left").select("column", row, F.coalesce("component", "node").alias("group"))
-    apart = named.withColumns({"low": F.min("group").over(column), "high": F.max("group").over(column)}).where("low < high").drop("low", "high")
+    apart = named.join(named.groupBy("column").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high"), "column", "left_semi")
     apart = stored(apart, "apart")
     other = apart.select("column", F.col("row").alias("other"), F.col("group").alias("other_group"))
     rest = stored(
@@ -162,6 +182,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, share: tuple[int, int
     links = links.unionByName(linked(rest, docs, words, share))
     groups = stored(connected_components(links, "a", "b"), "groups")
     signs = distinct.select("sign", "node").join(groups, "node", "left").select("sign", F.coalesce("component", "node").alias("component_id"))
-    return blocks.select("doc_id", "sign", F.col("size").alias("n_shingles")).join(signs, "sign", "left").select(
+    named, busy = blocks.select("doc_id", "sign", F.col("size").alias("n_shingles")), busy_keys(blocks, "sign")
+    return in_one_part(named, "sign", busy, "part").join(in_all_parts(signs, "sign", busy, "part"), ["sign", "part"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

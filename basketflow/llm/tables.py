@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from basketflow.session import scratch_path
 
 
+#: A key with no more rows than this is never split.
+FEW = 1000
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the session's checkpoint folder and return a reader of it.
 
@@ -18,6 +22,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def busy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``parts`` for keys that hold over a ten-thousandth of ``rows``, a stored table.
+
+    There are fewer than ten thousand such keys whatever the input, so joins may broadcast them.
+    """
+    most = max(FEW, rows.count() // 10_000)
+    return rows.groupBy(key).count().where(F.col("count") > most).select(key, F.ceil(F.col("count") / most).cast("int").alias("parts"))
+
+
+def in_one_part(rows: DataFrame, key: str, busy: DataFrame, part: str) -> DataFrame:
+    """Deal the rows of each busy key to its parts, by their contents; all others are in part 0.
+
+    Rows without a key match nothing, so they are dealt to many parts.
+    """
+    parts = F.when(F.col(key).isNull(), 1000).otherwise(F.col("parts"))
+    dealt = F.pmod(F.xxhash64(*rows.columns), parts.cast("bigint")).cast("int")
+    return rows.join(F.broadcast(busy), key, "left").select(*rows.columns, F.coalesce(dealt, F.lit(0)).alias(part))
+
+
+def in_all_parts(rows: DataFrame, key: str, busy: DataFrame, part: str) -> DataFrame:
+    """Copy what is joined to a busy key to each of its parts."""
+    parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
+    return rows.join(F.broadcast(busy), key, "left").select(*rows.columns, F.explode(parts).alias(part))
+
+
 def with_own_ids(docs: DataFrame) -> DataFrame:
     """Give every row a ``doc_id`` that no other row has; the given one moves to ``_given_id``.
 
