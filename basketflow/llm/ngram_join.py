@@ -53,7 +53,7 @@ def column_levels(docs: DataFrame, words: int) -> np.ndarray:
         total = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
             for _, sets in row_sets(batch, words):
-                total += np.bincount((np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total)).astype(np.uint32)
+                np.add.at(total, (np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
         if total.any():
             yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array([x.tobytes() for x in total.reshape(BLOCKS, size)])], ["block", "counts"])
 

@@ -21,7 +21,7 @@ SPACE_SEPARATED[[0x20, *range(0x09, 0x0E)]] = False
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 #: Bytes of text that are worked on at once. The arrays made from them take up to seventy times as much memory.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
