@@ -35,8 +35,11 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents of which a twentieth or more is benchmark text."""
-    found = contamination.find_items(with_own_ids(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return with_given_ids(found.where(~F.col("contaminated"))).select(docs.columns)
+    rows = with_own_ids(docs)
+    found = contamination.find_items(rows.select("doc_id", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    # Judged first and stored: a filter on the judgement would search each text again for every clause.
+    judged = stored(found.select("doc_id", "contaminated"), "judged")
+    return with_given_ids(rows.join(judged.where("contaminated"), "doc_id", "left_anti")).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
