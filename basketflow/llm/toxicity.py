@@ -1,8 +1,11 @@
 """Toxic spans by a linear-chain conditional random field over the words of a text.
 
-Each word is in one of two states, harmless or toxic. A word's weight and the weights of moving between
-states give, by the forward and backward recursions, every word's chance of being toxic given the whole
-text. With two states both recursions need only the odds of the states, one number for each word.
+Each word is in one of two states, harmless or toxic. The weights of the word and of its two neighbours, and
+those of moving between states, give every word's chance of being toxic given the whole text, by the forward
+and backward recursions. With two states both need only the odds of the states, one number for each word.
+
+Labels are known for whole texts only: a text is toxic if one of its words is, whichever that may be. The
+weights are those that make the given labels likeliest, summed over all states that agree with them.
 """
 
 from __future__ import annotations
@@ -23,6 +26,13 @@ LETTERS = np.zeros(256, bool)
 LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
+def followers(bounds: np.ndarray) -> np.ndarray:
+    """Places of all words that follow another one of their text; ``bounds`` are the words before each text."""
+    inner = np.ones(bounds[-1], bool)
+    inner[bounds[:-1][np.diff(bounds) > 0]] = False
+    return np.flatnonzero(inner)
+
+
 def stem_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, shortest: int = 5, longest: int = 9) -> Iterator[np.ndarray]:
     """Hashes of the words' first 5, 6, ... 9 bytes, in lower case; 0 for words that have no byte more."""
     low, stems = LOWER[data], np.zeros(len(starts), np.uint64)
@@ -35,7 +45,11 @@ def stem_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, shortest
 
 @dataclass
 class ToxicityModel:
-    """Weights of words and stems by sorted hash, moves between states (from, to), and how marginals become a score."""
+    """Weights of words and stems by sorted hash, moves between states (from, to), and how marginals become a score.
+
+    ``weights`` has three rows: what a word tells about the word after it, about itself and about the word before it.
+    Its last column, of words without a weight, is 0.
+    """
 
     words: np.ndarray
     weights: np.ndarray
@@ -52,10 +66,18 @@ class ToxicityModel:
             found = np.where((known[at] == keys) & (at < unknown), at, found)
         return found
 
+    def factors(self, number: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """How much likelier each word and its neighbours are if the word is toxic, apart from the states around it."""
+        second = followers(bounds)
+        total = self.weights[1][number]
+        total[second] += self.weights[0][number[second - 1]]
+        total[second - 1] += self.weights[2][number[second]]
+        return np.exp(np.clip(total, -25, 25))
+
     def marginals(self, factors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Chance of each word to be toxic; and the odds that the words before and after it give.
 
-        ``factors`` are the exponentials of the word weights, ``bounds`` the words before each text. Texts
+        ``factors`` are those of the words, ``bounds`` the words before each text. Texts
         move forward together, one word at a time, the longest first.
         """
         (stay, enter), (leave, remain) = self.moves
@@ -82,6 +104,12 @@ class ToxicityModel:
         total = before * factors * after
         return total / (1 + total), before, after
 
+    def surprise(self, factors: np.ndarray, after: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each text minus the log of the chance that none of its words is toxic."""
+        stay, enter = self.moves[0]
+        sums = np.concatenate([[0.0], np.cumsum(np.log1p(enter / stay * factors * after))])
+        return np.maximum(sums[bounds[1:]] - sums[bounds[:-1]], 0)
+
     def evidence(self, chance: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each text a constant, the log of the expected number of toxic words plus one, and the highest chance."""
         sums = np.concatenate([[0.0], np.cumsum(chance)])
@@ -113,12 +141,13 @@ def marking_words(hashes: np.ndarray, row: np.ndarray, toxic: np.ndarray, eviden
     return words[(bad >= 3) & (ratio > evidence) & (bad / n_bad >= 10 * (good + 0.5) / n_good)]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, evidence: float = 20.0, rounds: int = 15, seed: int = 7) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, evidence: float = 20.0, rounds: int = 5, seed: int = 7) -> ToxicityModel:
     """Learn from ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, joined by doc_id.
 
     About ``sample`` labelled rows, drawn at random, reach the driver, or all if there are fewer. A label
-    holds for a whole text; its words are labelled by it: in toxic texts those that mark such texts are
-    toxic, all others are harmless. Copies of a text count once, so that their words don't become marks.
+    holds for a whole text; which of its words are toxic is learned. Weights go to words that mark toxic texts,
+    and to those that often stand beside them. Copies of a text count once, so that their words don't become marks.
+    More ``rounds`` of fitting tie the weights closer to the drawn texts and find fewer of the rarer words elsewhere.
     Rows without a label or text are left out; if one class is missing, every score is the other's.
     """
     labels = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
@@ -133,45 +162,78 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, evidenc
     toxic = known["toxic"].to_numpy() == 1
     row = np.repeat(np.arange(len(known)), np.diff(bounds))
     used = once[row]
-    model = ToxicityModel(np.zeros(0, np.uint64), np.zeros(1))
+    model = ToxicityModel(np.zeros(0, np.uint64), np.zeros((3, 1)))
     if 0 < toxic.sum() < len(toxic):
         kinds = (hashes, *stem_hashes(data, starts, ends))
-        model.words = np.unique(np.concatenate([marking_words(h[used & (h > 0)], row[used & (h > 0)], toxic, evidence) for h in kinds]))
+        marks = np.unique(np.concatenate([marking_words(h[used & (h > 0)], row[used & (h > 0)], toxic, evidence) for h in kinds]))
+        model.words = marks
+        marked = (model.numbers(data, starts, ends, hashes) < len(marks)) & toxic[row]
+        model.words = np.union1d(marks, company(hashes, row, marked & used, bounds))
+        number = model.numbers(data, starts, ends, hashes)
+        _start_chain(model, number, marked, bounds)
+        _fit_chain(model, number, np.where(once, np.where(toxic, 1, -1), 0), bounds, rounds, np.isin(model.words, marks))
     number = model.numbers(data, starts, ends, hashes)
-    truth = ((number < len(model.words)) & toxic[row]).astype(float)
-    _fit_chain(model, number, truth, bounds, rounds)
-    chance = model.marginals(np.exp(model.weights)[number], bounds)[0]
+    chance = model.marginals(model.factors(number, bounds), bounds)[0]
     _fit_calibration(model, model.evidence(chance, bounds)[once], toxic[once])
     return model
 
 
-def _fit_chain(model: ToxicityModel, number: np.ndarray, truth: np.ndarray, bounds: np.ndarray, rounds: int) -> None:
-    """Raise the likelihood of the labelled words, by gradient steps on word weights and moves."""
-    inner = np.ones(len(number), bool)
-    inner[bounds[:-1][np.diff(bounds) > 0]] = False  # words that follow another of their text
-    second = np.flatnonzero(inner)
-    first = second - 1
-    pairs = np.array([[((truth[first] == a) & (truth[second] == b)).sum() for b in (0, 1)] for a in (0, 1)], float)
+def company(hashes: np.ndarray, row: np.ndarray, marked: np.ndarray, bounds: np.ndarray, texts: int = 3) -> np.ndarray:
+    """Words that stand beside a marked word in at least so many texts."""
+    second = followers(bounds)
+    beside = np.concatenate([second[marked[second - 1]], second[marked[second]] - 1])
+    pairs = np.unique(np.stack([hashes[beside], row[beside].astype(np.uint64)]), axis=1)
+    words, seen = np.unique(pairs[0], return_counts=True)
+    return words[seen >= texts]
+
+
+def _start_chain(model: ToxicityModel, number: np.ndarray, marked: np.ndarray, bounds: np.ndarray) -> None:
+    """Begin where words that mark toxic texts are toxic in these, and neighbours tell nothing."""
+    second = followers(bounds)
     size = len(model.words) + 1
-    marked = np.bincount(number, truth, size)
-    # From a good start, the log-odds of the word alone over those of entering a toxic run, few steps are enough.
-    model.weights = np.log((marked + 0.5) / (np.bincount(number, minlength=size) - marked + 0.5)) - np.log(model.moves[0, 1])
-    model.weights[-1] = 0
-    logs, speed, speed_m = np.log(model.moves), np.full(len(model.weights), 1e-9), np.full((2, 2), 1e-9)
+    bad = np.bincount(number, marked, size)
+    share = (marked.sum() + 0.5) / (len(marked) + 1)
+    remain = (0.5 + (marked[second] & marked[second - 1]).sum()) / (1 + marked[second - 1].sum())
+    model.moves = np.array([[1, share], [1 - remain, remain]])
+    model.weights = np.zeros((3, size))
+    known = bad > 0
+    model.weights[1, known] = np.log((bad + 0.5) / (np.bincount(number, minlength=size) - bad + 0.5))[known] - np.log(share)
+    model.weights[:, -1] = 0
+
+
+def _fit_chain(model: ToxicityModel, number: np.ndarray, label: np.ndarray, bounds: np.ndarray, rounds: int, alone: np.ndarray) -> None:
+    """Raise the likelihood of the texts' labels (1 toxic, -1 harmless, 0 unused), by gradient steps on all weights.
+
+    The slope is what the states are expected to be given the labels, less what they are without them. In a
+    harmless text no word is toxic; in a toxic one each word's chance grows as the case without any is ruled out.
+    Words in ``alone`` tell nothing about their neighbours: labels of whole texts can't part an insult from the words beside it.
+    """
+    second = followers(bounds)
+    first = second - 1
+    row = np.repeat(np.arange(len(label)), np.diff(bounds))
+    logs, size = np.log(model.moves), model.weights.shape[1]
+    speed, speed_m = np.full(model.weights.shape, 1e-9), np.full((2, 2), 1e-9)
     for _ in range(rounds if len(model.words) else 0):
-        factors = np.exp(model.weights)[number]
+        factors = model.factors(number, bounds)
         chance, before, after = model.marginals(factors, bounds)
-        slope = np.bincount(number, truth - chance, len(model.weights)) - 0.1 * model.weights
+        surprise = np.clip(model.surprise(factors, after, bounds), 1e-9, 500)
+        pull = np.where(label > 0, 1 / np.expm1(surprise), label)[row]
+        gap = pull * chance
+        slope = np.stack([np.bincount(number[first], gap[second], size), np.bincount(number, gap, size), np.bincount(number[second], gap[first], size)])
+        slope -= 0.1 * model.weights
+        speed += slope**2
+        model.weights = model.weights + 0.3 * slope / np.sqrt(speed)
+        model.weights[:, -1] = 0
+        model.weights[::2, :-1][:, alone] = 0
         left, right = before[first] * factors[first], factors[second] * after[second]
         each = np.stack([np.ones(len(first)) * model.moves[0, 0], right * model.moves[0, 1], left * model.moves[1, 0], left * right * model.moves[1, 1]])
-        expected = (each / each.sum(axis=0)).sum(axis=1).reshape(2, 2)
-        speed += slope**2
-        model.weights += 0.3 * slope / np.sqrt(speed)
-        model.weights[-1] = 0  # words without a weight
-        slope_m = pairs - expected - 0.1 * logs
+        each /= each.sum(axis=0)
+        each[0] -= 1  # without a toxic word, all moves are from harmless to harmless
+        slope_m = (each @ pull[second]).reshape(2, 2) - 0.1 * logs
         speed_m += slope_m**2
-        logs += 0.2 * slope_m / np.sqrt(speed_m)
-        model.moves = np.exp(logs - logs[0, 0])
+        logs = logs + 0.2 * slope_m / np.sqrt(speed_m)
+        logs -= logs[0, 0]
+        model.moves = np.exp(logs)
 
 
 def _fit_calibration(model: ToxicityModel, evidence: np.ndarray, toxic: np.ndarray) -> None:
@@ -195,12 +257,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     schema = kept.select("*", F.lit(0.0).alias("score"), spans).schema
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = np.exp(model.weights)
         for batch in batches:
             for part in slices(batch, "text"):
                 data, offsets = utf8(part.column("text"))
                 starts, ends, hashes, bounds = word_hashes(data, offsets, LETTERS)
-                chance = model.marginals(factors[model.numbers(data, starts, ends, hashes)], bounds)[0]
+                chance = model.marginals(model.factors(model.numbers(data, starts, ends, hashes), bounds), bounds)[0]
                 score = 1 / (1 + np.exp(-np.clip(model.evidence(chance, bounds) @ model.calibration, -30, 30)))
                 found = np.flatnonzero(chance > span_chance)
                 row = np.searchsorted(bounds, found, "right") - 1
