@@ -74,33 +74,57 @@ class ToxicityModel:
         total[second - 1] += self.weights[2][number[second]]
         return np.exp(np.clip(total, -25, 25))
 
-    def marginals(self, factors: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def marginals(self, factors: np.ndarray, bounds: np.ndarray, piece: int = 64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Chance of each word to be toxic; and the odds that the words before and after it give.
 
-        ``factors`` are those of the words, ``bounds`` the words before each text. Texts
-        move forward together, one word at a time, the longest first.
+        ``factors`` are those of the words, ``bounds`` the words before each text. Texts are cut into pieces
+        that move forward together, one word at a time: first to find how each piece as a whole turns the odds
+        before it into those after it, then again with the odds that the pieces around it give.
         """
         (stay, enter), (leave, remain) = self.moves
         sizes = np.diff(bounds)
-        order = np.argsort(-sizes, kind="stable")
-        first, sizes = bounds[:-1][order], sizes[order]
-        live = np.searchsorted(-sizes, -np.arange(1, (sizes[0] if len(sizes) else 0) + 1), "right")
-        before, after = np.empty(len(factors)), np.ones(len(factors))
-        odds = np.zeros(len(sizes))
+        counts = -(-sizes // piece)
+        heads = np.cumsum(counts) - counts
+        text = np.repeat(np.arange(len(sizes)), counts)
+        start = bounds[:-1][text] + (np.arange(len(text)) - heads[text]) * piece
+        length = np.minimum(piece, bounds[1:][text] - start)
+        order = np.argsort(-length, kind="stable")
+        first = start[order]
+        live = np.searchsorted(-length[order], -np.arange(1, piece + 1), "right")
+
+        # Weights of ending harmless or toxic (rows), for a start from either state (columns).
+        turned = np.zeros((2, 2, len(text)))
+        turned[0, 0] = turned[1, 1] = 1
         for step, n in enumerate(live.tolist()):
-            at = first[:n] + step
-            odds = odds[:n]
-            prior = (enter + remain * odds) / (stay + leave * odds)
-            before[at] = prior
-            odds = np.minimum(prior * factors[at], 1e12)
-        odds = np.zeros(0)
-        for step in range(len(live) - 1, 0, -1):
-            n = live[step]
-            at = first[:n] + step
-            odds = np.append(odds, np.ones(n - len(odds)))  # texts that end here
-            ahead = odds * factors[at]
-            odds = np.minimum((leave + remain * ahead) / (stay + enter * ahead), 1e12)
-            after[at - 1] = odds
+            harmless, toxic = turned[0, :, :n], turned[1, :, :n]
+            new = np.stack([harmless * stay + toxic * leave, factors[first[:n] + step] * (harmless * enter + toxic * remain)])
+            turned[:, :, :n] = new / new.sum(axis=(0, 1))
+        turned[:, :, order] = turned.copy()
+
+        came, comes = np.zeros(len(text)), np.ones(len(text))
+        longest = np.argsort(-counts, kind="stable")
+        having = np.searchsorted(-counts[longest], -np.arange(2, counts.max(initial=0) + 1), "right").tolist()
+        for step, n in enumerate(having):
+            at = heads[longest[:n]] + step
+            (hh, th), (ht, tt) = turned[:, :, at]
+            came[at + 1] = np.minimum((ht + tt * came[at]) / np.maximum(hh + th * came[at], 1e-300), 1e12)
+        for step in range(len(having), 0, -1):
+            at = heads[longest[: having[step - 1]]] + step
+            (hh, th), (ht, tt) = turned[:, :, at]
+            comes[at - 1] = np.minimum((th + tt * comes[at]) / np.maximum(hh + ht * comes[at], 1e-300), 1e12)
+
+        before, after = np.empty(len(factors)), np.empty(len(factors))
+        odds = came[order]
+        for step, n in enumerate(live.tolist()):
+            at, odds = first[:n] + step, odds[:n]
+            before[at] = (enter + remain * odds) / (stay + leave * odds)
+            odds = np.minimum(before[at] * factors[at], 1e12)
+        odds = comes[order]
+        for step in range(piece - 1, -1, -1):
+            at = first[: live[step]] + step
+            after[at] = odds[: len(at)]
+            ahead = after[at] * factors[at]
+            odds[: len(at)] = np.minimum((leave + remain * ahead) / (stay + enter * ahead), 1e12)
         total = before * factors * after
         return total / (1 + total), before, after
 

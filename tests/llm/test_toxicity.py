@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pytest
 
 from basketflow.llm import toxicity
 
@@ -29,10 +30,11 @@ def weigh_all(model, number):
         yield np.array(states), total
 
 
-def test_chances_equal_the_sum_over_all_states():
+@pytest.mark.parametrize("piece", [1, 3, 64])
+def test_chances_equal_the_sum_over_all_states(piece):
     model, number, bounds = made_up_model()
     factors = model.factors(number, bounds)
-    chance, _, after = model.marginals(factors, bounds)
+    chance, _, after = model.marginals(factors, bounds, piece)
     surprise = model.surprise(factors, after, bounds)
     for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
         states, weights = zip(*weigh_all(model, number[a:b]))
