@@ -1,5 +1,6 @@
 """Streams equal batch results across restarts; stores merge idempotently; snapshots resolve."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ import pytest
 
 from basketflow.operators import bandit, quality, sessions
 from basketflow.plans import storage
-from basketflow.sources import registry
+from basketflow.sources import registry, tables
 from basketflow.streaming import jobs
 from tests.compare import close, rows_of
 
@@ -88,3 +89,11 @@ def test_hashing_embeddings_are_stable(spark):
     assert got["A1"] == got["B2"]
     assert all(len(v) == embeddings.DIM for v in got.values())
     assert all(x == x and abs(x) < float("inf") for v in got.values() for x in v)
+
+
+def test_small_files_are_one_batch_of_outcomes(spark, data_root, tmp_path):
+    root, files = _split_table(os.path.join(data_root, "sf0.001"), "discount_feedback", 6)
+    for path, part in files:
+        pq.write_table(part, path)
+    jobs.stream_bandit(spark, root, str(tmp_path))
+    assert [n for n in os.listdir(tmp_path / "state") if n.startswith("batch_id")] == ["batch_id=0"]
