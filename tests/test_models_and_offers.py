@@ -128,6 +128,14 @@ def test_streamed_offers_equal_the_batch(spark, sf0001, fitted, answered, tmp_pa
     assert text(got) == text(answered)
 
 
+def test_small_files_of_requests_are_answered_together(spark, sf0001, fitted, tmp_path):
+    requests = spark.read.parquet(f"{sf0001}/offer_requests.parquet").limit(40)
+    requests.repartition(4).write.parquet(str(tmp_path / "offer_requests.parquet"))
+    offers = streaming.stream_offers(spark, str(tmp_path), str(tmp_path / "out"), fitted)
+    assert offers.count() == 40
+    assert [p.name for p in (tmp_path / "out" / "offers").glob("batch_id=*")] == ["batch_id=0"]
+
+
 def test_requests_are_routed_and_get_five_products(spark, sf0001):
     known = {r.CustomerID for r in recommendations.interaction_matrix(spark, sf0001).select("CustomerID").collect()}
     routes = {r.request_id: r for r in recommendations.recommendation_route(spark, sf0001).collect()}
