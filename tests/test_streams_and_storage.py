@@ -97,3 +97,16 @@ def test_small_files_are_one_batch_of_outcomes(spark, data_root, tmp_path):
         pq.write_table(part, path)
     jobs.stream_bandit(spark, root, str(tmp_path))
     assert [n for n in os.listdir(tmp_path / "state") if n.startswith("batch_id")] == ["batch_id=0"]
+
+
+def test_sessions_of_different_batches_join(spark, tmp_path):
+    """Made-up lines, a file each: the third closes the gap between the first two, the last comes before all others."""
+    minutes = [(10, "A0001", 1), (35, "B0002", 2), (22, "C0003", -1), (60, "A0001", 4), (60, "B0002", 0), (-30, "A0001", 3)]
+    start, table = dt.datetime(2025, 1, 1, 9), str(tmp_path / "invoice_lines.parquet")
+    for minute, code, quantity in minutes:
+        row = ("1", code, None, quantity, start + dt.timedelta(minutes=minute), None, "7", "France")
+        spark.createDataFrame([row], tables.INVOICE_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+    got = jobs.stream_session_summary(spark, str(tmp_path), str(tmp_path / "out"), batch_bytes=1)
+    assert sorted(map(tuple, got.collect())) == [("7", 1, 1, 3, False), ("7", 2, 2, 3, True), ("7", 3, 1, 4, False)]
+    parts = spark.read.parquet(str(tmp_path / "out" / "parts")).groupBy("batch_id").count()
+    assert [r["count"] for r in parts.collect()] == [1] * len(minutes)
