@@ -110,3 +110,12 @@ def test_sessions_of_different_batches_join(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == [("7", 1, 1, 3, False), ("7", 2, 2, 3, True), ("7", 3, 1, 4, False)]
     parts = spark.read.parquet(str(tmp_path / "out" / "parts")).groupBy("batch_id").count()
     assert [r["count"] for r in parts.collect()] == [1] * len(minutes)
+
+
+def test_small_files_are_cleaned_together(spark, data_root, tmp_path):
+    root, files = _split_table(os.path.join(data_root, "sf0.001"), "invoice_lines", 6)
+    for path, part in files:
+        pq.write_table(part, path)
+    clean = jobs.stream_clean_transactions(spark, root, str(tmp_path))
+    assert _same(clean, quality.clean_transactions(tables.invoice_lines(spark, root)))
+    assert [n for n in os.listdir(tmp_path / "clean") if n.startswith("batch_id")] == ["batch_id=0"]
