@@ -155,7 +155,8 @@ def merge_extracts(lines: DataFrame) -> DataFrame:
     Lines are the same if all their columns are equal, null equal to null. Each is kept as often as the extract
     with most copies of it has it: repeats within an extract stay, lines that several extracts share do not add up.
     """
-    copies = lines.groupBy(*LINE_COLUMNS, "source").agg(F.count("*").alias("_n")).groupBy(*LINE_COLUMNS).agg(F.max("_n").alias("_n"))
+    # Equal lines are brought together once, which serves both counts; few lines repeat, so counting before that saves nothing.
+    copies = lines.repartition(*LINE_COLUMNS).groupBy(*LINE_COLUMNS, "source").agg(F.count("*").alias("_n")).groupBy(*LINE_COLUMNS).agg(F.max("_n").alias("_n"))
     return repeated(copies, "_n")
 
 
