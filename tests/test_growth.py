@@ -16,6 +16,37 @@ def some_lines(spark, n):
     return spark.createDataFrame(rows, tables.INVOICE_LINES_SCHEMA)
 
 
+def test_factors_are_the_same_when_tasks_take_one_vector_each(spark, monkeypatch):
+    assert all((cut.stop - cut.start) * 1_200_000 <= recommend.STRIP_VALUES for cut in recommend.strips(60, 1_200_000))
+    quantities = np.random.default_rng(5).poisson(1.0, (20, 9))
+    rows = [(f"{u}", f"{10000 + i}", int(q), 1) for (u, i), q in np.ndenumerate(quantities) if q]
+    matrix = spark.createDataFrame(rows, "CustomerID string, StockCode string, quantity bigint, line_count bigint")
+    monkeypatch.setattr(recommend, "STRIP_VALUES", 9)
+    sigma, v, items, _ = recommend.fit_svd(spark, matrix, 3)
+    u, s, vt = np.linalg.svd(quantities, full_matrices=False)
+    assert sigma == pytest.approx(s[:3])
+    found = {r["CustomerID"]: r["factors"] for r in recommend.user_factors(matrix, recommend.item_factors(spark, items, v)).collect()}
+    assert np.array([found[f"{i}"] for i in range(20)]) @ v.T == pytest.approx(u[:, :3] * s[:3] @ vt[:3], abs=1e-6)
+
+
+def test_leading_vectors_with_a_bounded_basis(spark):
+    matrix = np.random.default_rng(1).poisson(0.3, (400, 300)) * 1.0
+    widths = []
+    values, _ = recommend.leading_vectors(lambda b: widths.append(b.shape[1]) or matrix.T @ (matrix @ b), 300, 10, most_blocks=3)
+    assert len(widths) > 4
+    assert np.sqrt(values) == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:10], rel=1e-8)
+
+
+def test_best_products_equal_brute_force():
+    rng = np.random.default_rng(2)
+    users, v = rng.normal(size=(40, 6)), rng.normal(size=(3000, 6)) * rng.exponential(size=(3000, 1)) ** 3
+    user, item, score = recommend.best_products(users, v, 5)
+    every = users @ v.T
+    assert item.reshape(40, 5).tolist() == np.argsort(-every, axis=1)[:, :5].tolist()
+    assert user.tolist() == np.repeat(np.arange(40), 5).tolist()
+    assert score == pytest.approx(every[user, item])
+
+
 def test_equal_lines_meet_in_one_shuffle(spark):
     lines = ingest.canonical_lines(some_lines(spark, 20), "a").unionAll(ingest.canonical_lines(some_lines(spark, 12), "b"))
     merged = ingest.merge_extracts(lines)
