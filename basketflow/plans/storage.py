@@ -103,8 +103,9 @@ def publish_models(spark: SparkSession, root: str, out: str | None = None) -> Da
 class FeatureStore:
     """Customer features kept current by merging batches of lines.
 
-    It keeps every customer's lines and sums that do not depend on the latest date. A merge works out the sums of
-    only the customers its batch touches, from all their lines, so sessions that span batches come out as if never split.
+    It keeps every customer's visits (lines summed up by time and invoice) and sums that do not depend on the latest
+    date. A merge works out the sums of only the customers its batch touches, from all their visits, so sessions that
+    span batches come out as if never split.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -112,16 +113,19 @@ class FeatureStore:
             "CustomerID string, invoices bigint, lines bigint, clipped_qty bigint, qty_lines bigint, cancelled bigint, "
             "last_time timestamp_ntz, last_valid timestamp_ntz, spent decimal(38,2), incomplete bigint"
         )
-        self.store = CustomerStore(spark, folder, tables.INVOICE_LINES_SCHEMA, sums)
+        self.store = CustomerStore(spark, folder, features.VISITS_SCHEMA, sums)
 
     def merge(self, batch: DataFrame, batch_id: int | str) -> None:
         """Add a batch of lines; one that was merged before, by whichever store object, changes nothing."""
-        self.store.merge(batch.where(F.col("CustomerID").isNotNull()).select(*tables.LINE_COLUMNS), self._add_lines, str(batch_id))
+        if str(batch_id) in self.store.steps():
+            return
+        spark = self.store.spark
+        self.store.merge(sinks.materialize(spark, features.visits(batch), scratch_path(spark, "visits")), self._add_visits, str(batch_id))
 
     @staticmethod
-    def _add_lines(state: DataFrame, known: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _add_visits(state: DataFrame, known: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         touched = batch.select("CustomerID").distinct()
-        fresh = features.customer_state(known.join(touched, "CustomerID", "left_semi").unionByName(batch))
+        fresh = features.state_from_visits(known.join(touched, "CustomerID", "left_semi").unionByName(batch))
         return state.join(touched, "CustomerID", "left_anti").unionByName(fresh.select(*state.columns)), batch
 
     def features(self) -> DataFrame:

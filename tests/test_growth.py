@@ -47,6 +47,14 @@ def test_best_products_equal_brute_force():
     assert score == pytest.approx(every[user, item])
 
 
+def test_visits_sum_up_lines_and_may_come_in_batches(spark):
+    lines = some_lines(spark, 60)
+    first, second = lines.where("StockCode < '10003'"), lines.where("StockCode >= '10003'")
+    assert features.visits(lines).count() == 15
+    parts = features.visits(first).unionAll(features.visits(second))
+    assert sorted(features.state_from_visits(parts).collect()) == sorted(features.customer_state(lines).collect())
+
+
 def test_equal_lines_meet_in_one_shuffle(spark):
     lines = ingest.canonical_lines(some_lines(spark, 20), "a").unionAll(ingest.canonical_lines(some_lines(spark, 12), "b"))
     merged = ingest.merge_extracts(lines)
