@@ -11,6 +11,8 @@ from basketflow.sources import sinks
 
 # Products of a basket that one task pairs with the rest of it.
 PART_ITEMS = 500
+# Rows of baskets that a task pairs on average; the pairs it counts grow with them.
+TASK_ITEMS = 100_000
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def pair_counts(items: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
     """Number of baskets that hold both ``first`` and ``second``, for every pair that occurs, with first < second.
 
     A basket of more than ``part_items`` products is cut into parts: each task pairs one part with the whole
-    basket. Pairs are summed up in the task that makes them, before they move.
+    basket. Pairs are summed up in the task that makes them, before they move; the number of tasks grows with the items.
     """
     size = F.count("*").over(Window.partitionBy("InvoiceNo"))
     sized = items.withColumn("_parts", F.ceil(size / part_items))
@@ -30,6 +32,8 @@ def pair_counts(items: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
     left = sized.select("InvoiceNo", part, F.col("StockCode").alias("first"))
     every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)).alias("_part")
     right = sized.select("InvoiceNo", every, F.col("StockCode").alias("second"))
+    tasks = items.count() // TASK_ITEMS + 8
+    left, right = (side.repartition(tasks, "InvoiceNo", "_part") for side in (left, right))
     pairs = left.join(right, ["InvoiceNo", "_part"]).where(F.col("first") < F.col("second"))
     return pairs.groupBy("first", "second").agg(F.count("*").alias("both_count"))
 

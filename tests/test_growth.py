@@ -60,3 +60,12 @@ def test_equal_lines_meet_in_one_shuffle(spark):
     merged = ingest.merge_extracts(lines)
     assert merged.count() == 20
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_more_items_are_paired_by_more_tasks(spark, monkeypatch):
+    items = baskets.basket_items(some_lines(spark, 60))
+    expected = sorted(baskets.pair_counts(items).collect())
+    monkeypatch.setattr(baskets, "TASK_ITEMS", 2)
+    pairs = baskets.pair_counts(items)
+    assert sorted(pairs.collect()) == expected
+    assert ", 38)" in pairs._jdf.queryExecution().executedPlan().toString()
