@@ -6,7 +6,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from basketflow.operators import baskets, features, recommend
+from basketflow.operators import baskets, features, outcomes, recommend, requests
 from basketflow.sources import ingest, tables
 
 
@@ -69,3 +69,14 @@ def test_more_items_are_paired_by_more_tasks(spark, monkeypatch):
     pairs = baskets.pair_counts(items)
     assert sorted(pairs.collect()) == expected
     assert ", 38)" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_request_is_parsed_once_whatever_reads_it(spark):
+    asked = spark.createDataFrame([], tables.OFFER_REQUESTS_SCHEMA)
+    plan = requests.parse_requests(asked).where("TotalPurchases > 1")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") <= 4  # two readings of the body, each named twice at most
+
+
+def test_the_discount_loop_reads_requests_from_a_written_table(spark):
+    loop = outcomes.offer_loop(spark.createDataFrame([], tables.OFFER_REQUESTS_SCHEMA), some_lines(spark, 8))
+    assert "from_json(" not in loop._jdf.queryExecution().optimizedPlan().toString()
