@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from basketflow.functions.timefn import utc_time
 from basketflow.operators import abandonment, bandit, embeddings, features
 from basketflow.plans import lines as line_jobs
-from basketflow.plans import customers, discounts, models, recommendations
-from basketflow.session import scratch_path
+from basketflow.plans import discounts, models, recommendations
+from basketflow.session import scratch_path, side_by_side
 from basketflow.sources import ingest, registry, sinks, tables
 from basketflow.sources.customer_store import CustomerStore
 
@@ -69,9 +69,11 @@ def train_and_publish(spark: SparkSession, root: str, registry_root: str) -> str
     manifest) happens only when all three succeeded.
     """
     staging = os.path.join(registry_root, "staging", registry.new_version())
-    feats = sinks.materialize(spark, customers.customer_features(spark, root), os.path.join(staging, "user_features"))
-    trained = models.fit_classifier(spark, features.training_set(feats), os.path.join(staging, "classifier"))
-    recommender = recommendations.fit_recommender(spark, root, os.path.join(staging, "recommender"))
+    (feats, trained), recommender = side_by_side(
+        spark,
+        lambda: models.fit_with_features(spark, root, staging),
+        lambda: recommendations.fit_recommender(spark, root, os.path.join(staging, "recommender")),
+    )
     state = bandit.update_bandit(tables.discount_feedback(spark, root))
     artefacts = {
         "user_factors": recommender.table("user_factors"),

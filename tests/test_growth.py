@@ -1,12 +1,14 @@
 """Work that stays bounded in a task, or that is done once, however large the tables are."""
 
 import datetime as dt
+import threading
 from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from basketflow.operators import baskets, features, outcomes, recommend, requests
+from basketflow.plans import models, recommendations, storage
 from basketflow.sources import ingest, tables
 
 
@@ -80,3 +82,17 @@ def test_a_request_is_parsed_once_whatever_reads_it(spark):
 def test_the_discount_loop_reads_requests_from_a_written_table(spark):
     loop = outcomes.offer_loop(spark.createDataFrame([], tables.OFFER_REQUESTS_SCHEMA), some_lines(spark, 8))
     assert "from_json(" not in loop._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("fit", [storage.train_and_publish])
+def test_classifier_and_recommender_are_fitted_at_the_same_time(spark, sf0001, monkeypatch, tmp_path, fit):
+    both = threading.Barrier(2, timeout=60)
+
+    def meet(*_):
+        both.wait()
+        raise InterruptedError("both were running")
+
+    monkeypatch.setattr(models, "fit_classifier", meet)
+    monkeypatch.setattr(recommendations, "fit_recommender", meet)
+    with pytest.raises(InterruptedError):
+        fit(spark, sf0001, str(tmp_path))
