@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from basketflow.operators import baskets, features, outcomes, recommend, requests
-from basketflow.plans import models, recommendations, storage
+from basketflow.plans import models, offers, recommendations, storage
 from basketflow.sources import ingest, tables
 
 
@@ -84,7 +84,7 @@ def test_the_discount_loop_reads_requests_from_a_written_table(spark):
     assert "from_json(" not in loop._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("fit", [storage.train_and_publish])
+@pytest.mark.parametrize("fit", [storage.train_and_publish, offers.OfferModels.fitted])
 def test_classifier_and_recommender_are_fitted_at_the_same_time(spark, sf0001, monkeypatch, tmp_path, fit):
     both = threading.Barrier(2, timeout=60)
 
