@@ -31,6 +31,17 @@ def test_factors_are_the_same_when_tasks_take_one_vector_each(spark, monkeypatch
     assert np.array([found[f"{i}"] for i in range(20)]) @ v.T == pytest.approx(u[:, :3] * s[:3] @ vt[:3], abs=1e-6)
 
 
+def test_a_fitting_step_makes_no_more_sums_for_more_files(spark, monkeypatch):
+    quantities = np.random.default_rng(4).poisson(1.0, (60, 9)) * 1.0
+    entries = [(f"{u}", [(i, float(q)) for i, q in enumerate(row) if q]) for u, row in enumerate(quantities)]
+    rows = spark.createDataFrame(entries, "CustomerID string, entries array<struct<item_index int, q double>>").repartition(30)
+    tasks, original = [], type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda df, *args: tasks.append(df.rdd.getNumPartitions()) or original(df, *args))
+    basis = np.random.default_rng(5).normal(size=(9, 4))
+    assert recommend.multiply_gram(rows, basis) == pytest.approx(quantities.T @ (quantities @ basis))
+    assert tasks[0] <= spark.sparkContext.defaultParallelism < 30
+
+
 def test_leading_vectors_with_a_bounded_basis(spark):
     matrix = np.random.default_rng(1).poisson(0.3, (400, 300)) * 1.0
     widths = []
